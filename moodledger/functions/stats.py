@@ -18,7 +18,11 @@ driver only sees split points, range counts and the picked values.
 ``approx_quantiles`` is the one-job alternative for very large inputs, with a
 rank error of about ``1 / accuracy`` of the count.
 
-Callers should persist the input frame, which is scanned up to three times.
+Step 0 counts the values; when every column has at most
+``SINGLE_BUFFER_LIMIT`` of them, a single ``percentile`` aggregate is used
+(its one buffer is then bounded by the checked count).
+
+Callers should persist the input frame, which is scanned up to four times.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 _INF = float("inf")
+# Up to this many values per column, an exact quantile is one aggregate whose
+# final buffer holds them all; beyond it the bucketed plan below is used.
+SINGLE_BUFFER_LIMIT = 200_000
 
 
 def _interpolate(lo_val: float, hi_val: float, position: float) -> float:
@@ -47,27 +54,37 @@ def exact_quantiles(
     probs: Sequence[float],
     buckets: int = 512,
     accuracy: int = 100_000,
+    single_buffer_limit: int = SINGLE_BUFFER_LIMIT,
 ) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles ``probs`` of each column in ``cols``.
 
     NULL values are ignored; a column without values gives ``None`` for every
-    probability. Returns ``{column: [value per prob]}``.
+    probability. Returns ``{column: [value per prob]}``. When no column holds
+    more than ``single_buffer_limit`` values, one ``percentile`` aggregate is
+    used instead of the three-step plan.
     """
     cols = list(cols)
     probs = [float(p) for p in probs]
     values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     fractions = [i / buckets for i in range(1, buckets)]
 
-    # Step 1: split points and counts per column, one row.
-    first = values.agg(
-        *[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.percentile_approx(c, fractions, accuracy).alias(f"s{i}") for i, c in enumerate(cols)],
-    ).collect()[0]
-    counts = {c: int(first[f"n{i}"]) for i, c in enumerate(cols)}
+    counted = values.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)]).collect()[0]
+    counts = {c: int(counted[f"n{i}"]) for i, c in enumerate(cols)}
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
     live = [c for c in cols if counts[c] > 0]
     if not live:
         return result
+    if max(counts.values()) <= single_buffer_limit:
+        # Checked bound: one exact aggregate holds at most this many values.
+        row = values.agg(*[F.percentile(c, probs).alias(f"q{i}") for i, c in enumerate(live)]).collect()[0]
+        for i, c in enumerate(live):
+            result[c] = [float(v) for v in row[f"q{i}"]]
+        return result
+
+    # Step 1: split points per column, one row.
+    first = values.agg(
+        *[F.percentile_approx(c, fractions, accuracy).alias(f"s{i}") for i, c in enumerate(cols)],
+    ).collect()[0]
     splits = {}
     for i, c in enumerate(cols):
         if c in live:

@@ -7,6 +7,7 @@ of one account, however many fills a hot account makes.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame
@@ -166,7 +167,7 @@ def split_cutoff(labelled_rows: DataFrame, fraction: float = 0.8):
         test = days.where(F.col("day") > cutoff_day).limit(1).count()
         if test == 0:
             raise ValueError("time split leaves no test rows")
-    return labelled_rows.sparkSession.range(1).select(F.date_from_unix_date(F.lit(cutoff_day)).alias("d")).collect()[0]["d"]
+    return dt.date(1970, 1, 1) + dt.timedelta(days=int(cutoff_day))
 
 
 def time_split(labelled_rows: DataFrame, fraction: float = 0.8):
@@ -234,4 +235,4 @@ def rolling_features(daily: DataFrame, spans=(3, 7)) -> DataFrame:
             f"profitable_share_{n}d": F.avg(profitable).over(trail),
             f"volume_sum_{n}d": F.sum("total_volume_usd").over(trail),
         })
-    return daily.select("account", "date", "realized_pnl", "trades_count").withColumns(cols)
+    return daily.select("account", "date", "realized_pnl", "trades_count", "total_volume_usd").withColumns(cols)

@@ -14,7 +14,7 @@ from ..sources.tables import FILL_COLUMNS, INDEX_COLUMNS
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Blocks that depend on earlier ones, in dependency order.
-_BLOCK_ORDER = ["enriched", "daily", "split"]
+_BLOCK_ORDER = ["enriched", "daily", "split", "accounts", "selection"]
 
 
 def _missing(col: str, typ: str) -> str:
@@ -46,7 +46,31 @@ JOIN_NULL_COUNTS_SQL = "-- with: enriched\n" + "\nUNION ALL\n".join(
     for c, t in _JOINED_COLUMNS
 )
 
-_GENERATED = {"column_profile": COLUMN_PROFILE_SQL, "join_null_counts": JOIN_NULL_COUNTS_SQL}
+_MODEL_FEATURES = [
+    "trades_count", "unique_coins", "total_volume_usd", "avg_trade_size_usd", "realized_pnl", "mean_trade_pnl",
+    "total_fees", "mean_leverage_proxy", "max_leverage_proxy", "win_rate", "fear_greed_value", "buy_ratio",
+]
+
+
+def _feature_stats(col: str) -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    clamped = f"CASE WHEN {x} > 1e12 THEN 1e12 WHEN {x} < -1e12 THEN -1e12 ELSE {x} END"
+    return (
+        f"SELECT '{col}' AS feature, count(*) FILTER (WHERE v IS NULL) AS null_count, median AS median, "
+        f"avg(COALESCE(v, median)) AS mean, stddev_pop(COALESCE(v, median)) AS std "
+        f"FROM (SELECT {clamped} AS v, quantile_cont({clamped}, 0.5) OVER () AS median FROM train) "
+        f"GROUP BY median HAVING count(v) > 0"
+    )
+
+
+# Median fill and population scaling statistics of the model features on training rows.
+TRAINING_FEATURE_STATS_SQL = "-- with: split\n" + "\nUNION ALL\n".join(_feature_stats(c) for c in _MODEL_FEATURES)
+
+_GENERATED = {
+    "column_profile": COLUMN_PROFILE_SQL,
+    "join_null_counts": JOIN_NULL_COUNTS_SQL,
+    "training_feature_stats": TRAINING_FEATURE_STATS_SQL,
+}
 
 
 def compose(text: str) -> str:
