@@ -14,7 +14,7 @@ from ..sources.tables import FILL_COLUMNS, INDEX_COLUMNS
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Blocks that depend on earlier ones, in dependency order.
-_BLOCK_ORDER = ["enriched", "daily", "split", "accounts", "selection"]
+_BLOCK_ORDER = ["enriched", "daily", "split", "accounts", "selection", "exports"]
 
 
 def _missing(col: str, typ: str) -> str:
