@@ -157,7 +157,9 @@ def silhouette_by_point(
     n = base.count()
     blocks = max(1, math.ceil(n / block_rows))
     bucket = F.pmod(F.xxhash64("account", F.lit(seed)), F.lit(blocks)).cast("int")
-    right = base.withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("br", bucket)
+    # Fresh aliases keep the two sides of the block self-join distinct for the analyzer.
+    right = base.select(*[F.col(c).alias(c) for c in base.columns])
+    right = right.withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("br", bucket)
     left = base
     if sample_fraction is not None and sample_fraction < 1.0:
         chosen = F.pmod(F.xxhash64("account", F.lit(seed + 1)), F.lit(1_000_000)) < F.lit(int(sample_fraction * 1_000_000))
