@@ -173,8 +173,8 @@ def silhouette_by_point(
         .groupBy("account", "cluster", "other")
         .agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     )
-    own = F.when(F.col("other") == F.col("cluster"), F.col("dsum") / (F.col("cnt") - 1))
-    nearest_other = F.when(F.col("other") != F.col("cluster"), F.col("dsum") / F.col("cnt"))
+    own = F.when(F.col("other") == F.col("cluster"), F.try_divide(F.col("dsum"), F.col("cnt") - 1))
+    nearest_other = F.when(F.col("other") != F.col("cluster"), F.try_divide(F.col("dsum"), F.col("cnt")))
     per_point = sums.groupBy("account", "cluster").agg(
         F.max(F.when(F.col("other") == F.col("cluster"), F.col("cnt"))).alias("own_n"),
         F.max(own).alias("a"),
@@ -182,7 +182,7 @@ def silhouette_by_point(
     )
     s = F.when(
         (F.col("own_n") <= 1) | F.col("b").isNull() | (F.greatest("a", "b") == 0), F.lit(0.0)
-    ).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    ).otherwise(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")))
     return per_point.select("account", "cluster", "a", "b", s.alias("s"))
 
 
