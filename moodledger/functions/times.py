@@ -4,8 +4,9 @@ Fill times arrive as day-first text (``d-M-yyyy H:mm``, day, month and hour one
 or two digits) or as ISO text (``yyyy-MM-dd HH:mm`` or ``yyyy-MM-dd HH:mm:ss``).
 The whole string must match; anything else, including an impossible date such
 as 31 February, becomes NULL. Times are wall clock and are never shifted
-between zones: fields are extracted with regular expressions and assembled with
-``try_make_timestamp_ntz``, which ignores the session time zone.
+between zones: the layout is checked with a whole-string pattern, the numbers
+are cut out at the fixed separators (no regular expression per field), and
+``try_make_timestamp_ntz`` (which ignores the session time zone) assembles them.
 """
 
 from __future__ import annotations
@@ -18,31 +19,27 @@ DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{2})$"
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?$"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _int(piece: Column) -> Column:
+    return piece.try_cast("int")
 
 
 def _day_first(text: Column, month_first: bool = False) -> Column:
-    p = DAY_FIRST_PATTERN
-    day, month = (2, 1) if month_first else (1, 2)
-    return F.when(
-        text.rlike(p),
-        F.try_make_timestamp_ntz(
-            _group(text, p, 3), _group(text, p, month), _group(text, p, day),
-            _group(text, p, 4), _group(text, p, 5), F.lit(0),
-        ),
-    )
+    si = F.substring_index
+    first, second = _int(si(text, "-", 1)), _int(si(si(text, "-", 2), "-", -1))
+    day, month = (second, first) if month_first else (first, second)
+    year = _int(si(si(text, " ", 1), "-", -1))
+    hour, minute = _int(si(si(text, " ", -1), ":", 1)), _int(si(text, ":", -1))
+    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
 
 
 def _iso(text: Column) -> Column:
-    p = ISO_PATTERN
-    seconds = F.coalesce(_group(text, p, 6), F.lit(0))
+    def at(pos: int, n: int) -> Column:
+        return _int(F.substring(text, pos, n))
+
+    seconds = F.when(F.length(text) == 19, at(18, 2)).otherwise(F.lit(0))
     return F.when(
-        text.rlike(p),
-        F.try_make_timestamp_ntz(
-            _group(text, p, 1), _group(text, p, 2), _group(text, p, 3),
-            _group(text, p, 4), _group(text, p, 5), seconds,
-        ),
+        text.rlike(ISO_PATTERN),
+        F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), seconds),
     )
 
 
@@ -52,6 +49,7 @@ def parse_fill_time(text: Column | str, month_first: bool = False) -> Column:
     ``month_first=True`` reads the short layout as ``M-d-yyyy H:mm`` instead.
     """
     text = F.col(text) if isinstance(text, str) else text
+    # Once a layout's pattern matches, its numbers sit between fixed separators.
     return F.coalesce(_day_first(text, month_first), _iso(text))
 
 
