@@ -45,11 +45,15 @@ def normalize_side(df: DataFrame, col: str = "side") -> DataFrame:
     return df.withColumn(col, F.upper(col))
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drop every row holding a NULL in any column, or NaN or an infinity in a double column."""
+def drop_incomplete(df: DataFrame, implied: Sequence[str] = ()) -> DataFrame:
+    """Drop every row holding a NULL in any column, or NaN or an infinity in a double column.
+
+    ``implied`` names columns whose check another column's check already makes
+    (so the optimizer need not evaluate their expressions again in the filter).
+    """
     doubles = set(double_columns(df))
     bad = None
-    for c in df.columns:
+    for c in [c for c in df.columns if c not in set(implied)]:
         cond = is_non_finite_or_null(F.col(c), c in doubles)
         bad = cond if bad is None else (bad | cond)
     return df.where(~bad) if bad is not None else df

@@ -20,7 +20,9 @@ def kept_fills(fills: DataFrame, index: DataFrame, month_first: bool = False) ->
     The proxy is added after the drop, so a fill with a zero denominator is kept
     with a NULL proxy. Repeated rows stay.
     """
-    complete = drop_incomplete(joined_fills(fills, index, month_first))
+    # An index column is only present when the fill's date matched an index
+    # day, so the checks on the index columns already cover trade_ts and date.
+    complete = drop_incomplete(joined_fills(fills, index, month_first), implied=("trade_ts", "date"))
     return with_leverage_proxy(with_win(complete))
 
 

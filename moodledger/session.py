@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # In local mode the driver JVM is the only executor.
+    "spark.driver.memory": "16g",
 }
 
 
