@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,6 +34,8 @@ ARCHETYPE_RULES_DOC = """First rule that holds, quantiles taken across the clust
 4. pnl_volatility >= q75: Volatile Opportunists
 5. otherwise: Balanced Swing Traders"""
 
+POINTS_PER_PARTITION = 50_000
+
 # The eight profile features, in order.
 PROFILE_FEATURES = [
     "active_days", "avg_daily_trades", "avg_daily_volume", "avg_daily_pnl", "pnl_volatility", "avg_win_rate",
@@ -72,8 +75,18 @@ def kmeans_starts(
     tol: float = 1e-4,
     parallelism: int = 8,
 ) -> dict[int, list[list[float]]]:
-    """Centres of the lowest-cost start per k; starts use seeds ``seed .. seed + n_init - 1``."""
-    vectors = VectorAssembler(inputCols=list(features), outputCol="__v").transform(points).select("__v").persist()
+    """Centres of the lowest-cost start per k; starts use seeds ``seed .. seed + n_init - 1``.
+
+    The input is cut into partitions of about ``POINTS_PER_PARTITION`` points
+    (at least one, at most the default parallelism), so the many small jobs of
+    a restart do not pay for idle tasks on small inputs.
+    """
+    n = points.count()
+    parts = max(1, min(points.sparkSession.sparkContext.defaultParallelism, math.ceil(n / POINTS_PER_PARTITION)))
+    vectors = (
+        VectorAssembler(inputCols=list(features), outputCol="__v").transform(points).select("__v")
+        .repartition(parts).persist()
+    )
     try:
         jobs = [(k, i) for k in ks for i in range(n_init)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -271,3 +284,33 @@ def archetype_names(profiles: DataFrame) -> DataFrame:
         .otherwise("Balanced Swing Traders")
     )
     return profiles.select("cluster", name.alias("archetype"))
+
+
+def save_clustering(points: DataFrame, assigned: DataFrame, scaling: dict, best_k: int, scores: dict, path: str) -> None:
+    """Persist centroids (in scaled space), scaling statistics, feature list, best k and all scores."""
+    spark = points.sparkSession
+    cols = [c for c in points.columns if c != "account"]
+    centroids = assigned.groupBy("cluster").agg(F.array(*[F.avg(c) for c in cols]).alias("centroid"))
+    centroids.write.mode("overwrite").parquet(os.path.join(path, "centroids"))
+    spark.createDataFrame([(c, m, s) for c, (m, s) in scaling.items()], "feature string, mean double, std double").write.mode(
+        "overwrite").parquet(os.path.join(path, "scaling"))
+    spark.createDataFrame([(int(k), float(v), int(k) == int(best_k)) for k, v in scores.items()] or [(int(best_k), None, True)],
+                          "k int, silhouette double, chosen boolean").write.mode("overwrite").parquet(os.path.join(path, "selection"))
+
+
+def load_clustering(spark, path: str) -> dict[str, DataFrame]:
+    """The saved centroids, scaling statistics and k selection."""
+    return {n: spark.read.parquet(os.path.join(path, n)) for n in ("centroids", "scaling", "selection")}
+
+
+def assign_saved(accounts: DataFrame, saved: dict[str, DataFrame], features: Sequence[str]) -> DataFrame:
+    """Scale accounts with saved statistics and assign each to its nearest saved centroid."""
+    scaling = {r["feature"]: (r["mean"], r["std"]) for r in saved["scaling"].collect()}
+    scaled = accounts.select("account", *[
+        (F.lit(0.0) if scaling[f][1] == 0 else (F.col(f) - F.lit(scaling[f][0])) / F.lit(scaling[f][1])).alias(f)
+        for f in features
+    ])
+    rows = sorted(saved["centroids"].collect(), key=lambda r: r["cluster"])
+    ids = [r["cluster"] for r in rows]
+    nearest = _nearest(features, [list(r["centroid"]) for r in rows])
+    return scaled.withColumn("cluster", F.array(*[F.lit(i) for i in ids])[nearest])

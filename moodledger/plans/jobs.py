@@ -75,22 +75,6 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return _write_all(tables, out_dir)
 
 
-def save_clustering(points: DataFrame, assigned: DataFrame, scaling: dict, best_k: int, scores: dict, path: str) -> None:
-    """Persist centroids (in scaled space), scaling statistics, feature list, best k and all scores."""
-    spark = points.sparkSession
-    cols = [c for c in points.columns if c != "account"]
-    centroids = assigned.groupBy("cluster").agg(F.array(*[F.avg(c) for c in cols]).alias("centroid"))
-    centroids.write.mode("overwrite").parquet(os.path.join(path, "centroids"))
-    spark.createDataFrame([(c, m, s) for c, (m, s) in scaling.items()], "feature string, mean double, std double").write.mode(
-        "overwrite").parquet(os.path.join(path, "scaling"))
-    spark.createDataFrame([(int(k), float(v), int(k) == int(best_k)) for k, v in scores.items()] or [(int(best_k), None, True)],
-                          "k int, silhouette double, chosen boolean").write.mode("overwrite").parquet(os.path.join(path, "selection"))
-
-
-def load_clustering(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(os.path.join(path, n)) for n in ("centroids", "scaling", "selection")}
-
-
 def run_model(
     spark: SparkSession, data_dir: str, out_dir: str, trees: int = 350, n_init: int = 20, seed: int = 42
 ) -> dict:
@@ -128,7 +112,7 @@ def run_model(
     best_k, scores, assigned, centers = clustering.choose_k(points, features.ACCOUNT_FEATURES, n_init=n_init, seed=seed)
     if assigned is None:
         assigned = clustering.renumber(clustering.refine(points, features.ACCOUNT_FEATURES, centers[best_k]))
-    save_clustering(points, assigned, scaling, best_k, scores, os.path.join(out_dir, "models", "clustering"))
+    clustering.save_clustering(points, assigned, scaling, best_k, scores, os.path.join(out_dir, "models", "clustering"))
     members = accounts.join(assigned.select("account", "cluster"), "account")
     profiles = clustering.cluster_profiles(members)
     names = clustering.archetype_names(profiles)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clustering, features, preprocess
-from ..operators.classifier import fit_classifier, score
+from ..operators.classifier import fit_classifier, predict_latest, score
 from ..operators.cleaning import filter_accounts
 from ..operators.enrich import kept_fills
 from ..operators.ordering import number_rows
@@ -124,9 +124,7 @@ def train_next_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_latest_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast for each account's latest labelled day."""
     lab, train, _, _ = split(spark, data_dir)
-    model = fit_classifier(train)
-    latest = features.latest_per_account(lab, cols=[c for c in lab.columns if c not in ("account", "date")])
-    return score(model, latest, ["account", "date", "realized_pnl", "trades_count"], "predicted_next_day_bucket")
+    return predict_latest(fit_classifier(train), lab)
 
 
 def _account_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
