@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from ..functions.numbers import is_missing
 from ..functions.times import parse_fill_time
+from .joins import broadcast_if_small
 
 
 def _is_double(f: T.StructField) -> bool:
@@ -91,8 +92,8 @@ def preview(df: DataFrame, order_by: list, n: int = 5, cols: list[str] | None =
 def unmatched_days(fills: DataFrame, index: DataFrame, text_col: str = "timestamp_ist") -> DataFrame:
     """Days with readable fills but no index row: fills and distinct accounts per day."""
     parsed = fills.select("account", F.to_date(parse_fill_time(text_col)).alias("date")).where(F.col("date").isNotNull())
-    index_days = index.select("date").distinct()
-    return parsed.join(F.broadcast(index_days), "date", "left_anti").groupBy("date").agg(
+    index_days = broadcast_if_small(index.select("date").distinct())
+    return parsed.join(index_days, "date", "left_anti").groupBy("date").agg(
         F.count(F.lit(1)).alias("fills"), F.count_distinct("account").alias("accounts")
     )
 
