@@ -83,3 +83,45 @@ def test_saved_clustering_reassigns_the_same(spark, tmp_path):
     got = {r["account"]: r["cluster"] for r in again.collect()}
     want = {r["account"]: r["cluster"] for r in assigned.collect()}
     assert got == want
+
+
+def test_versioned_merge_is_atomic_and_repeatable(spark, tmp_path):
+    from fixtures import FILL_SCHEMA, fill_row
+    from moodledger.operators.merge import merge_exports
+    from moodledger.sources.exports import ingest
+    from moodledger.sources.versioned import current_version, publish, read_current
+
+    root = str(tmp_path / "fills_table")
+    fills = spark.createDataFrame([fill_row(i, "a", "X", "BUY", "t", 1.0, 0.0, 1.0, 1.0) for i in (1, 2)], FILL_SCHEMA)
+    assert publish(fills, root) == 1
+    header = ("Account,Coin,Execution Price,Size Tokens,Size USD,Side,Timestamp IST,Start Position,Direction,Closed PnL,"
+              "Transaction Hash,Order ID,Crossed,Fee,Trade ID,Timestamp")
+    lines = [("e.csv", 1, header), ("e.csv", 2, "0xa,X,1,1,1,BUY,t,0,Open Long,7,0x1,1,TRUE,0,2,1E+12")]
+    rows, _ = ingest(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    publish(merge_exports(read_current(spark, root), rows), root)
+    first = sorted(map(tuple, read_current(spark, root).collect()), key=str)
+    # A merge stopped after writing its data but before committing: made up by writing data only.
+    merge_exports(read_current(spark, root), rows).write.parquet(str(tmp_path / "fills_table" / "data" / "version=3"))
+    assert current_version(spark, root) == 2
+    assert publish(merge_exports(read_current(spark, root), rows), root) == 4
+    again = sorted(map(tuple, read_current(spark, root).collect()), key=str)
+    assert again == first
+    assert sorted(r["closed_pnl"] for r in read_current(spark, root).collect()) == [1.0, 7.0]
+
+
+def test_landing_jobs_write_every_row_once(spark, small_dir, tmp_path):
+    from moodledger.plans import ingest as ingest_queries
+    from moodledger.plans import landing, study
+    from moodledger.sources.tables import read_fear_greed, read_fill_exports, read_fills
+
+    fills = read_fills(spark, small_dir).count()
+    got = {r["output"]: r["rows"] for r in landing.run_validate_fills(spark, small_dir, str(tmp_path / "v")).collect()}
+    assert got["typed_fills"] == study.validate_fills(spark, small_dir).count()
+    assert got["typed_fills"] + got["quarantined_fills"] == fills
+    idx = {r["output"]: r["rows"] for r in landing.run_load_fear_greed(spark, small_dir, str(tmp_path / "i")).collect()}
+    assert idx["fear_greed"] + idx["quarantined_fear_greed"] == read_fear_greed(spark, small_dir).count()
+    exp = {r["output"]: r["rows"] for r in landing.run_ingest_exports(spark, small_dir, str(tmp_path / "e")).collect()}
+    assert exp["export_rows"] == ingest_queries.ingest_fill_exports(spark, small_dir).count()
+    assert exp["quarantined_lines"] <= read_fill_exports(spark, small_dir).count()
+    enriched = landing.run_enrich(spark, small_dir, str(tmp_path / "enriched"))
+    assert enriched.count() == study.enrich_fills(spark, small_dir).count()
