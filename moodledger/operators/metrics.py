@@ -222,3 +222,15 @@ def pnl_share_by_segment(rows: DataFrame, segments: DataFrame) -> DataFrame:
             (F.col("kind_min") >= 0) & (F.col("kind_sum") != 0), F.lit(100.0) * F.col("mean_pnl") / F.col("kind_sum")
         ).alias("share_pct"),
     )
+
+
+def net_pnl_by_regime(rows: DataFrame) -> DataFrame:
+    """Realized PnL before and after fees per regime (a negative fee is a rebate and adds to net PnL)."""
+    net = F.col("closed_pnl").cast("decimal(38,18)") - F.col("fee").cast("decimal(38,18)")
+    return rows.groupBy("classification").agg(
+        F.count(F.lit(1)).alias("fills"),
+        exact_sum("closed_pnl").alias("gross_pnl"),
+        exact_sum("fee").alias("fees"),
+        F.sum(net).cast("double").alias("net_pnl"),
+        F.try_divide(F.sum(net).cast("double"), F.count(F.lit(1)).cast("double")).alias("mean_net_pnl"),
+    )

@@ -153,3 +153,8 @@ def segment_pnl_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 def pnl_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = kept(spark, data_dir)
     return metrics.pnl_share_by_segment(rows, segment_accounts(rows))
+
+
+def net_pnl_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross PnL, fees and net PnL per regime over the enriched fills."""
+    return metrics.net_pnl_by_regime(kept(spark, data_dir))
