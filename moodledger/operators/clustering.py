@@ -73,7 +73,7 @@ def kmeans_starts(
     seed: int = 42,
     max_iter: int = 300,
     tol: float = 1e-4,
-    parallelism: int = 8,
+    parallelism: int | None = None,
 ) -> dict[int, list[list[float]]]:
     """Centres of the lowest-cost start per k; starts use seeds ``seed .. seed + n_init - 1``.
 
@@ -82,7 +82,10 @@ def kmeans_starts(
     a restart do not pay for idle tasks on small inputs.
     """
     n = points.count()
-    parts = max(1, min(points.sparkSession.sparkContext.defaultParallelism, math.ceil(n / POINTS_PER_PARTITION)))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, math.ceil(n / POINTS_PER_PARTITION)))
+    # Each start is a chain of small jobs; twice as many submitters as cores keeps the cores busy.
+    parallelism = parallelism or max(8, min(32, 2 * cores))
     vectors = (
         VectorAssembler(inputCols=list(features), outputCol="__v").transform(points).select("__v")
         .repartition(parts).persist()
