@@ -240,16 +240,22 @@ def choose_k(
     n = points.count()
     ks = list(range(k_min, min(k_max, max(k_min, n - 1)) + 1))
     centers = kmeans_starts(points, features, ks, n_init=n_init, seed=seed)
-    scores: dict[int, float] = {}
-    assignments: dict[int, DataFrame] = {}
-    for k in ks:
+
+    def evaluate(k: int):
         assigned = renumber(refine(points, features, centers[k])).persist()
         row = silhouette(assigned, features, block_rows).collect()[0]
-        if row["clusters"] is None or row["clusters"] < 2:
-            assigned.unpersist()
-            continue
-        scores[k] = float(row["silhouette"])
-        assignments[k] = assigned
+        return k, assigned, row
+
+    scores: dict[int, float] = {}
+    assignments: dict[int, DataFrame] = {}
+    # The k values are independent jobs; evaluate them concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+        for k, assigned, row in pool.map(evaluate, ks):
+            if row["clusters"] is None or row["clusters"] < 2:
+                assigned.unpersist()
+                continue
+            scores[k] = float(row["silhouette"])
+            assignments[k] = assigned
     if not scores:
         return k_min, scores, None, centers
     best = max(scores, key=lambda k: (scores[k], -k))
