@@ -59,7 +59,11 @@ def account_segments(rows: DataFrame, method: str = "exact") -> DataFrame:
     The statistics table is checkpointed, so the medians and the labels are
     computed from the same values even if an executor is lost in between.
     """
-    stats = checkpointed(account_stats(rows))
+    return segments_from_stats(checkpointed(account_stats(rows)), method=method)
+
+
+def segments_from_stats(stats: DataFrame, method: str = "exact") -> DataFrame:
+    """Medians and labels from a (materialized) per-account statistics table."""
     med = quantiles(stats, STAT_COLUMNS, [0.5], method=method)
     return label_segments(
         stats, med["mean_leverage_proxy"][0], med["fills"][0], med["pnl_std"][0]

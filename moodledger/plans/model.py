@@ -28,7 +28,7 @@ DEFAULT_SELECTION_SIZE = 5
 def panel(spark: SparkSession, data_dir: str, method: str = "exact") -> DataFrame:
     """The account-day feature table with next-day targets."""
     rows = kept_fills(read_fills(spark, data_dir), read_fear_greed(spark, data_dir))
-    return features.account_day_features(rows, account_segments(rows, method=method), method=method)
+    return features.account_day_features(rows, method=method)
 
 
 def labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:

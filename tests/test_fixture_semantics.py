@@ -126,3 +126,32 @@ def test_split_fallback_uses_distinct_dates(spark):
     lab = spark.createDataFrame(rows, "account string, date date")
     _, test, cutoff = features.time_split(lab)
     assert cutoff == D(2024, 1, 1) and test.count() == 9
+
+
+def test_stats_rolled_up_from_days_equal_direct(spark, small_dir):
+    from moodledger.operators.segments import account_stats
+    from moodledger.sources.tables import read_fear_greed, read_fills
+
+    rows = kept_fills(read_fills(spark, small_dir), read_fear_greed(spark, small_dir))
+    direct = {r["account"]: r for r in account_stats(rows).collect()}
+    rolled = {r["account"]: r for r in features.account_stats_from_days(features.daily_measures(rows)).collect()}
+    assert set(direct) == set(rolled)
+    for acct, d in direct.items():
+        r = rolled[acct]
+        assert r["fills"] == d["fills"]
+        assert (r["mean_leverage_proxy"] is None) == (d["mean_leverage_proxy"] is None)
+        if d["mean_leverage_proxy"] is not None:
+            assert r["mean_leverage_proxy"] == pytest.approx(d["mean_leverage_proxy"], rel=1e-12)
+        assert (r["pnl_std"] is None) == (d["pnl_std"] is None)
+        if d["pnl_std"] is not None:
+            assert r["pnl_std"] == pytest.approx(d["pnl_std"], rel=1e-9, abs=1e-9)
+
+
+def test_panel_segments_from_days_match_fixture(spark):
+    daily = features.account_day_features(kept_fills(nine_fills(spark), nine_index(spark)))
+    got = {r["account"]: (r["leverage_bucket"], r["frequency_bucket"], r["consistency_bucket"]) for r in daily.collect()}
+    assert got == {
+        "a": ("High Leverage", "Frequent", "Consistent"),
+        "b": ("Low Leverage", "Infrequent", "Inconsistent"),
+        "c": ("Low Leverage", "Infrequent", "Inconsistent"),
+    }
