@@ -7,8 +7,6 @@ it works on account-days or accounts, not fills.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from ..operators.cleaning import filter_accounts
 from ..operators.enrich import kept_fills
 from ..operators.ordering import number_rows
 from ..operators.features import ACCOUNT_FEATURES, CATEGORY_FEATURES, NUMERIC_FEATURES, TARGET
-from ..operators.segments import account_segments
 from ..sources.tables import read_fear_greed, read_fills
 from ..session import checkpointed
 
@@ -203,7 +200,3 @@ def avg_pnl_series(spark: SparkSession, data_dir: str, accounts: list[str] | Non
     return chosen.groupBy("date").agg(
         exact_avg("realized_pnl").alias("avg_realized_pnl"), F.count(F.lit(1)).alias("accounts")
     )
-
-
-def day_number_to_date(day: int) -> dt.date:
-    return dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
