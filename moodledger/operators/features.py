@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from ..functions.numbers import exact_avg, exact_sum, safe_ratio
 from ..functions.stats import quantiles
 from ..session import checkpointed
+from .segments import segments_from_partials, stat_partials, stats_from_partials
 
 # The twelve numeric model features, in order.
 NUMERIC_FEATURES = [
@@ -57,12 +58,7 @@ def daily_measures(rows: DataFrame) -> DataFrame:
         F.count_if(F.upper("side") == "BUY").alias("buy_count"),
         F.coalesce(F.mode("classification", True), F.lit("Unknown")).alias("market_regime"),
         # Partials from which the per-account segment statistics roll up.
-        F.count(F.lit(1)).alias("__rows"),
-        F.sum(F.col("leverage_proxy").cast("decimal(38,18)")).alias("__lev_sum"),
-        F.count("leverage_proxy").alias("__lev_n"),
-        F.sum(F.col("closed_pnl").cast("decimal(38,18)")).alias("__pnl_sum"),
-        F.count("closed_pnl").alias("__pnl_n"),
-        (F.var_pop("closed_pnl") * F.count("closed_pnl")).alias("__pnl_m2"),
+        *stat_partials(),
     ).withColumns({
         "sell_count": F.col("trades_count") - F.col("buy_count"),
         "buy_ratio": F.when(F.col("trades_count") == 0, F.lit(0.0)).otherwise(
@@ -139,22 +135,8 @@ DAILY_COLUMNS = [
 
 
 def account_stats_from_days(days: DataFrame) -> DataFrame:
-    """Per-account segment statistics rolled up from account-day partials.
-
-    Counts and exact sums add up; the sample spread of fill PnL merges the days'
-    (count, sum, squared deviations) by the parallel variance formula, so the
-    fills are not scanned a second time for it.
-    """
-    s = F.sum("__pnl_sum").cast("double")
-    n = F.sum("__pnl_n")
-    within = F.sum("__pnl_m2")
-    between = F.sum(F.try_divide(F.col("__pnl_sum").cast("double") ** 2, F.col("__pnl_n").cast("double")))
-    m2 = F.greatest(within + between - F.try_divide(s * s, n.cast("double")), F.lit(0.0))
-    return days.groupBy("account").agg(
-        F.sum("__rows").alias("fills"),
-        F.try_divide(F.sum("__lev_sum").cast("double"), F.sum("__lev_n").cast("double")).alias("mean_leverage_proxy"),
-        F.when(n > 1, F.sqrt(F.try_divide(m2, (n - 1).cast("double")))).alias("pnl_std"),
-    )
+    """Per-account segment statistics rolled up from the account-day partials."""
+    return stats_from_partials(days)
 
 
 def account_day_features(rows: DataFrame, segments: DataFrame | None = None, method: str = "exact") -> DataFrame:
@@ -165,10 +147,7 @@ def account_day_features(rows: DataFrame, segments: DataFrame | None = None, met
     """
     days = checkpointed(daily_measures(rows))
     if segments is None:
-        from .segments import segments_from_stats
-
-        # Materialized, so medians and labels see the very same statistics.
-        segments = segments_from_stats(checkpointed(account_stats_from_days(days)), method=method)
+        segments = segments_from_partials(days, method=method)
     daily = checkpointed(with_next_day(with_account_buckets(days, segments)))
     return with_profitability_bucket(daily, method=method).select(*DAILY_COLUMNS)
 

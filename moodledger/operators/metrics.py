@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import exact_avg, exact_sum
+from ..session import checkpointed
+from .segments import segments_from_partials, stat_partials
 
 SEGMENT_KINDS = [("leverage", "leverage_group"), ("frequency", "freq_group"), ("consistency", "consistency_group")]
 
@@ -154,13 +156,14 @@ def daily_market_activity(rows: DataFrame) -> DataFrame:
     )
 
 
-def account_scorecard(rows: DataFrame, segments: DataFrame) -> DataFrame:
+def account_scorecard(rows: DataFrame, segments: DataFrame | None = None) -> DataFrame:
     """One row per account: activity, profit, win rate, size, date span and segment labels.
 
     Aggregates per account first and joins the (per-account) labels afterwards,
-    so no fill row is shuffled for the join.
+    so no fill row is shuffled for the join. Without ``segments`` they are
+    derived from the same per-account aggregate: one pass over the fills.
     """
-    stats = rows.groupBy("account").agg(
+    stats = checkpointed(rows.groupBy("account").agg(
         F.count(F.lit(1)).alias("fills"),
         F.count_distinct("date").alias("active_days"),
         exact_sum("closed_pnl").alias("total_pnl"),
@@ -168,19 +171,31 @@ def account_scorecard(rows: DataFrame, segments: DataFrame) -> DataFrame:
         exact_avg("size_usd").alias("avg_size_usd"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-    )
+        *stat_partials(),
+    ))
+    if segments is None:
+        segments = segments_from_partials(stats)
     labels = segments.select("account", "leverage_group", "freq_group", "consistency_group")
-    return stats.join(labels, "account", "left")
+    cols = ["account", "fills", "active_days", "total_pnl", "win_rate", "avg_size_usd", "first_date", "last_date"]
+    return stats.select(*cols).join(labels, "account", "left")
+
 
+def _labelled_partials(rows: DataFrame, segments: DataFrame | None, by: list[str]) -> DataFrame:
+    """Per (account, *by) counts and sums joined to the account's labels, in long form by segment kind.
 
-def _labelled_partials(rows: DataFrame, segments: DataFrame, by: list[str]) -> DataFrame:
-    """Per (account, *by) counts and sums joined to the account's labels, in long form by segment kind."""
+    Without ``segments`` they are rolled up from these same partials, so the
+    fills are scanned once.
+    """
     partial = rows.groupBy("account", *by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("closed_pnl").cast("decimal(38,18)")).alias("pnl_sum"),
         F.count("closed_pnl").alias("pnl_n"),
         F.sum(_win()).alias("wins"),
+        *stat_partials(),
     )
+    if segments is None:
+        partial = checkpointed(partial)
+        segments = segments_from_partials(partial)
     labels = segments.select("account", *[c for _, c in SEGMENT_KINDS])
     joined = partial.join(labels, "account")
     kinds = F.array(*[
@@ -191,7 +206,7 @@ def _labelled_partials(rows: DataFrame, segments: DataFrame, by: list[str]) -> D
     )
 
 
-def segment_pnl_by_regime(rows: DataFrame, segments: DataFrame) -> DataFrame:
+def segment_pnl_by_regime(rows: DataFrame, segments: DataFrame | None = None) -> DataFrame:
     """Fills, mean PnL and win rate per (regime, segment kind, segment label)."""
     long = _labelled_partials(rows, segments, ["classification"])
     return long.groupBy("classification", "segment_kind", "segment").agg(
@@ -201,7 +216,7 @@ def segment_pnl_by_regime(rows: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def pnl_share_by_segment(rows: DataFrame, segments: DataFrame) -> DataFrame:
+def pnl_share_by_segment(rows: DataFrame, segments: DataFrame | None = None) -> DataFrame:
     """Mean fill PnL per segment label and its percentage of its kind's summed means.
 
     The share is NULL for every label of a kind where a mean is negative or the

@@ -25,6 +25,42 @@ from ..session import checkpointed
 STAT_COLUMNS = ["mean_leverage_proxy", "fills", "pnl_std"]
 
 
+def stat_partials() -> list:
+    """Aggregates of fills from which the segment statistics roll up over any finer grouping."""
+    return [
+        F.count(F.lit(1)).alias("__rows"),
+        F.sum(F.col("leverage_proxy").cast("decimal(38,18)")).alias("__lev_sum"),
+        F.count("leverage_proxy").alias("__lev_n"),
+        F.sum(F.col("closed_pnl").cast("decimal(38,18)")).alias("__pnl_sum"),
+        F.count("closed_pnl").alias("__pnl_n"),
+        (F.var_pop("closed_pnl") * F.count("closed_pnl")).alias("__pnl_m2"),
+    ]
+
+
+def stats_from_partials(partials: DataFrame) -> DataFrame:
+    """Per-account segment statistics rolled up from finer-grained partials.
+
+    Counts and exact sums add up; the sample spread of fill PnL merges the
+    groups' (count, sum, squared deviations) by the parallel variance formula,
+    so the fills need not be scanned again for it.
+    """
+    s = F.sum("__pnl_sum").cast("double")
+    n = F.sum("__pnl_n")
+    within = F.sum("__pnl_m2")
+    between = F.sum(F.try_divide(F.col("__pnl_sum").cast("double") ** 2, F.col("__pnl_n").cast("double")))
+    m2 = F.greatest(within + between - F.try_divide(s * s, n.cast("double")), F.lit(0.0))
+    return partials.groupBy("account").agg(
+        F.sum("__rows").alias("fills"),
+        F.try_divide(F.sum("__lev_sum").cast("double"), F.sum("__lev_n").cast("double")).alias("mean_leverage_proxy"),
+        F.when(n > 1, F.sqrt(F.try_divide(m2, (n - 1).cast("double")))).alias("pnl_std"),
+    )
+
+
+def segments_from_partials(partials: DataFrame, method: str = "exact") -> DataFrame:
+    """Segments from partials; the rolled-up statistics are materialized before medians and labels."""
+    return segments_from_stats(checkpointed(stats_from_partials(partials)), method=method)
+
+
 def account_stats(rows: DataFrame) -> DataFrame:
     """Per-account statistics behind the segments (partial aggregation per account)."""
     return rows.groupBy("account").agg(

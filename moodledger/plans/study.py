@@ -141,18 +141,15 @@ def approx_account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = kept(spark, data_dir)
-    return metrics.account_scorecard(rows, segment_accounts(rows))
+    return metrics.account_scorecard(kept(spark, data_dir))
 
 
 def segment_pnl_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = kept(spark, data_dir)
-    return metrics.segment_pnl_by_regime(rows, segment_accounts(rows))
+    return metrics.segment_pnl_by_regime(kept(spark, data_dir))
 
 
 def pnl_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = kept(spark, data_dir)
-    return metrics.pnl_share_by_segment(rows, segment_accounts(rows))
+    return metrics.pnl_share_by_segment(kept(spark, data_dir))
 
 
 def net_pnl_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
