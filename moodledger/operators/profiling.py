@@ -109,3 +109,23 @@ def unparsed_times(fills: DataFrame, text_col: str = "timestamp_ist") -> DataFra
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def landing_delay_profile(fills: DataFrame) -> DataFrame:
+    """Fills per whole day of delay between trade time and landing time, with their share.
+
+    Both times are UTC (``trade_epoch`` in milliseconds, ``received_at`` wall
+    clock), so the delay does not depend on any zone. It bounds how late a fill
+    can arrive, which sets the lateness a stream must wait for.
+    """
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    landed_ms = F.timestamp_diff("MICROSECOND", epoch, F.col("received_at")) / 1000
+    delay_days = F.floor((landed_ms - F.col("trade_epoch")) / F.lit(86_400_000)).cast("bigint")
+    counts = (
+        fills.where(F.col("received_at").isNotNull() & ~F.isnan("trade_epoch") & F.col("trade_epoch").isNotNull())
+        .groupBy(delay_days.alias("delay_days"))
+        .agg(F.count(F.lit(1)).alias("fills"), F.count_distinct("account").alias("accounts"))
+    )
+    # One row per delay in days: a few dozen rows.
+    total = F.sum("fills").over(Window.partitionBy())
+    return counts.select("delay_days", "fills", "accounts", (F.col("fills") / total).alias("share"))

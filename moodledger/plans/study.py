@@ -155,3 +155,8 @@ def pnl_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_pnl_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross PnL, fees and net PnL per regime over the enriched fills."""
     return metrics.net_pnl_by_regime(kept(spark, data_dir))
+
+
+def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their trade time fills land."""
+    return profiling.landing_delay_profile(read_fills(spark, data_dir))
