@@ -26,10 +26,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a per-batch table, without the batch column."""
-    df = spark.read.parquet(path)
-    return df.drop("batch_id")
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
