@@ -249,3 +249,13 @@ def net_pnl_by_regime(rows: DataFrame) -> DataFrame:
         F.sum(net).cast("double").alias("net_pnl"),
         F.try_divide(F.sum(net).cast("double"), F.count(F.lit(1)).cast("double")).alias("mean_net_pnl"),
     )
+
+
+def account_regime_pnl(rows: DataFrame) -> DataFrame:
+    """Fills, total and mean PnL and win rate of each account under each regime."""
+    return rows.groupBy("account", "classification").agg(
+        F.count(F.lit(1)).alias("fills"),
+        exact_sum("closed_pnl").alias("total_pnl"),
+        exact_avg("closed_pnl").alias("mean_pnl"),
+        _win_rate().alias("win_rate"),
+    )

@@ -160,3 +160,8 @@ def net_pnl_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their trade time fills land."""
     return profiling.landing_delay_profile(read_fills(spark, data_dir))
+
+
+def account_regime_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each account trades under each market regime."""
+    return metrics.account_regime_pnl(kept(spark, data_dir))
