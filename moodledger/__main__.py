@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master; omit to use the cluster's default")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     if args.command == "study":
         jobs.run_study(spark, args.data_dir, args.out_dir).show(100, truncate=False)
     elif args.command == "model":

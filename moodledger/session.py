@@ -26,9 +26,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "moodledger", conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the library's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", app: str = "moodledger", conf: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the library's recommended settings.
+
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster's defaults.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
