@@ -21,7 +21,8 @@ from ..operators.joins import attach_segments
 from ..operators.ordering import number_rows
 from ..operators.preprocess import population_scaling, standardize
 from ..operators.segments import account_segments
-from ..session import checkpointed, scratch_path
+from ..scratch import Scratch
+from ..session import checkpointed
 from ..sources.files import read_results, write_enriched, write_metrics, write_results
 from ..sources.tables import read_fear_greed, read_fill_exports, read_fills
 from .model import PREDICTION_COLUMNS
@@ -165,21 +166,21 @@ def dashboard_views(spark: SparkSession, results_dir: str, accounts: list[str] |
 
 def sentiment_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study into a fresh folder under the checkpoint root; one row per written table."""
-    return run_study(spark, data_dir, scratch_path(spark, "study"))
+    return run_study(spark, data_dir, Scratch(spark, "study").folder)
 
 
 def next_day_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole model job into a fresh folder; one row per written table."""
-    return run_model(spark, data_dir, scratch_path(spark, "model-run"))["summary"]
+    return run_model(spark, data_dir, Scratch(spark, "model-run").folder)["summary"]
 
 
 def metrics_document_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics document of a full model run."""
-    return run_model(spark, data_dir, scratch_path(spark, "model-run"))["metrics"]
+    return run_model(spark, data_dir, Scratch(spark, "model-run").folder)["metrics"]
 
 
 def results_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the model job, load its saved results and build every dashboard view; one row per view."""
-    out = run_model(spark, data_dir, scratch_path(spark, "model-run"))["out_dir"]
+    out = run_model(spark, data_dir, Scratch(spark, "model-run").folder)["out_dir"]
     views = dashboard_views(spark, out)
     return spark.createDataFrame([(name, df.count()) for name, df in views.items()], "view string, rows bigint")
