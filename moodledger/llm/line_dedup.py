@@ -153,13 +153,15 @@ def drop_shared_lines(
     joined = rows.join(dropped, same, "left").select("row", "lines", "positions", F.size("lines").alias("n"))
     kept = F.array_except(F.sequence(F.lit(0), F.col("n") - 1), F.col("positions"))
     left = F.transform(kept, lambda i: F.get("lines", i))
-    return joined.select(
-        *replaced("row", docs.columns, {
-            "text": F.array_join(F.when(F.col("positions").isNull(), F.col("lines")).otherwise(left), "\n"),
-            "n_lines": F.col("n").cast("long"),
-            "n_dropped": F.when(F.col("positions").isNull(), 0).otherwise(F.size("positions")).cast("long"),
-        })
+    joined = joined.select(
+        "row",
+        F.array_join(F.when(F.col("positions").isNull(), F.col("lines")).otherwise(left), "\n").alias("kept"),
+        F.col("n").cast("long").alias("before"),
+        F.when(F.col("positions").isNull(), 0).otherwise(F.size("positions")).cast("long").alias("dropped"),
     )
+    return joined.select(*replaced("row", docs.columns, {
+        "text": F.col("kept"), "n_lines": F.col("before"), "n_dropped": F.col("dropped"),
+    }))
 
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 from moodledger.llm.line_dedup import drop_shared_lines
 from moodledger.llm.text import ASCII_SPACE
 
-SCHEMA = "doc_id long, text string, hash_1 string, n_lines string"
+SCHEMA = "doc_id long, text string, lines string, n_lines string"
 
 
 def key(line):
@@ -34,7 +34,7 @@ def test_dropped_lines_match_a_brute_force_version(frame):
     ] + [(500, None, "c", "d"), (501, "", "c", "d"), (502, "\n" * 3000 + pool[0], "c", "d")]
     for batches, fanout in ((4, 4), (5, 2), (1, 2)):
         got = drop_shared_lines(frame(rows, SCHEMA), min_chars=15, batches=batches, fanout=fanout)
-        assert got.columns == ["doc_id", "text", "hash_1", "n_lines", "n_dropped"]
+        assert got.columns == ["doc_id", "text", "lines", "n_lines", "n_dropped"]
         assert sorted((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in got.collect()) == brute_force(rows, 15, 3)
 
 
