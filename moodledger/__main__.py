@@ -2,6 +2,7 @@
 
     python -m moodledger study DATA_DIR OUT_DIR
     python -m moodledger model DATA_DIR OUT_DIR [--trees 350] [--starts 20]
+    python -m moodledger model ENRICHED.csv OUT_DIR --enriched
     python -m moodledger dashboard RESULTS_DIR [--accounts A,B,...]
 """
 
@@ -22,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     model = sub.add_parser("model", help="build features, train, evaluate, cluster and save results")
     model.add_argument("data_dir")
     model.add_argument("out_dir")
+    model.add_argument("--enriched", action="store_true", help="the input is a CSV file of enriched fills")
     model.add_argument("--trees", type=int, default=350)
     model.add_argument("--starts", type=int, default=20)
     dash = sub.add_parser("dashboard", help="print the dashboard views of saved results")
@@ -34,7 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "study":
         jobs.run_study(spark, args.data_dir, args.out_dir).show(100, truncate=False)
     elif args.command == "model":
-        out = jobs.run_model(spark, args.data_dir, args.out_dir, trees=args.trees, n_init=args.starts)
+        out = jobs.run_model(
+            spark, None if args.enriched else args.data_dir, args.out_dir, trees=args.trees, n_init=args.starts,
+            enriched_csv=args.data_dir if args.enriched else None,
+        )
         out["summary"].show(truncate=False)
         out["metrics"].show(truncate=False)
     else:

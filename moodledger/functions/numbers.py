@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money sums are taken in this decimal type so that the result does not depend
-# on summation order (and hence on partitioning), then rounded once to double.
-EXACT_SUM_TYPE = "decimal(38,18)"
+# Values below EXACT_BELOW are summed in this decimal type, so that the result
+# does not depend on summation order (and hence on partitioning). Its range
+# holds 1e13 of them; larger values are summed as doubles.
+EXACT_SUM_TYPE = "decimal(38,10)"
+EXACT_BELOW = 1e15
+
+# Space, tab and the line breaks, as removed around numbers.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Plain decimal or scientific notation, after trimming.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-WHOLE_PATTERN = r"^[+-]?\d+$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# A whole number without exponent; decimals may only be zeros.
+WHOLE_PATTERN = r"^[+-]?\d+(\.0*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,22 +46,27 @@ def is_non_finite_or_null(c: Column | str, is_double: bool) -> Column:
 
 def number_from_text(c: Column | str) -> Column:
     """Trimmed decimal or scientific text to double; junk, NaN and infinities give NULL."""
-    t = F.trim(_col(c))
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return finite_or_null(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
 
 
 def whole_from_text(c: Column | str) -> Column:
     """Trimmed text holding a whole number (plain or scientific) to bigint, else NULL."""
-    t = F.trim(_col(c))
-    plain = F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint"))
-    as_dec = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,6)"))
-    scientific = F.when(as_dec == F.floor(as_dec), as_dec.try_cast("bigint"))
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
+    plain = F.when(t.rlike(WHOLE_PATTERN), F.substring_index(t, ".", 1).try_cast("bigint"))
+    exponent = t.rlike(NUMBER_PATTERN) & F.lower(t).contains("e")
+    value = F.when(exponent, t.try_cast("double"))
+    scientific = F.when(value == F.rint(value), t.try_cast("decimal(38,6)").try_cast("bigint"))
     return F.coalesce(plain, scientific)
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double column, rounded once to double (NULL if no values)."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    """Sum of a double column (NULL if no values); order-independent apart from values of 1e15 and more."""
+    c = _col(c).cast("double")
+    usual = F.abs(c) < EXACT_BELOW
+    exact = F.sum(F.when(usual, c).cast(EXACT_SUM_TYPE)).cast("double")
+    large = F.sum(F.when(~usual, c))
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
 def exact_avg(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ CATEGORY_LABELS = ["classification", "leverage_group", "freq_group", "consistenc
 UNKNOWN = "Unknown"
 
 # Numeric fill columns that are coerced from text when a table arrives untyped.
-NUMERIC_FILL_COLUMNS = ["execution_price", "size_tokens", "size_usd", "start_position", "closed_pnl", "fee", "value"]
+NUMERIC_FILL_COLUMNS = ["execution_price", "size_tokens", "size_usd", "start_position", "closed_pnl", "fee", "value", "leverage_proxy"]
 
 
 def double_columns(df: DataFrame) -> list[str]:
@@ -115,8 +115,8 @@ def drop_keyless(df: DataFrame, keys: Sequence[str] = ("account", "date")) -> Da
 
 
 def clean_enriched(df: DataFrame) -> DataFrame:
-    """Typing of an enriched hand-off table before feature building."""
-    out = coerce_numeric(df)
+    """Typing of an enriched hand-off table before feature building; absent columns get their defaults."""
+    out = coerce_numeric(conform_features(df, ["value", "leverage_proxy"], CATEGORY_LABELS))
     out = null_non_finite(out)
     out = with_win_num(out)
     out = resolve_date(out)

@@ -55,11 +55,6 @@ def _nearest(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Col
     return expr.cast("int")
 
 
-def _cluster_means(assigned: DataFrame, features: Sequence[str]) -> dict[int, list[float]]:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
-    return {int(r["cluster"]): [float(r[f]) for f in features] for r in rows}
-
-
 def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float):
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v", predictionCol="__c").fit(vectors)
     return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
@@ -103,17 +98,38 @@ def kmeans_starts(
     return {k: v[2] for k, v in best.items()}
 
 
-def refine(points: DataFrame, features: Sequence[str], centers: list[list[float]], max_rounds: int = 100) -> DataFrame:
-    """Reassign to the nearest mean until the means stop moving; returns (account, cluster, features)."""
-    centers = [list(c) for c in centers]
+def refine(points: DataFrame, features: Sequence[str], centers: list[list[float]], max_rounds: int = 10_000) -> DataFrame:
+    """Reassign to the nearest mean until no account changes cluster; returns (account, features, cluster).
+
+    A cluster that empties takes over the point farthest from its own mean, so
+    their number stays the same while there are distinct points left. Raises an
+    error if accounts still move after ``max_rounds``.
+    """
+    current = [list(c) for c in centers]
+    before = None
     for _ in range(max_rounds):
-        assigned = points.withColumn("cluster", _nearest(features, centers))
-        means = _cluster_means(assigned, features)
-        new = [means[j] for j in sorted(means)]
-        if new == centers:
-            break
-        centers = new
-    return points.withColumn("cluster", _nearest(features, centers))
+        cluster = _nearest(features, current)
+        moved = F.count_if(cluster != _nearest(features, before)) if before else F.count(F.lit(1))
+        rows = points.groupBy(cluster.alias("cluster")).agg(moved.alias("moved"), *[F.avg(f).alias(f) for f in features]).collect()
+        if not rows:
+            return points.withColumn("cluster", cluster)
+        means = {int(r["cluster"]): [float(r[f]) for f in features] for r in rows}
+        empty = [j for j in range(len(current)) if j not in means]
+        far = _farthest(points, features, current) if empty else None
+        if not sum(r["moved"] for r in rows) and (far is None or far in current):
+            return points.withColumn("cluster", cluster)
+        before, current = current, [means.get(j, current[j]) for j in range(len(current))]
+        if far is not None and far not in current:
+            current[empty[0]] = far
+    raise RuntimeError(f"accounts still change cluster after {max_rounds} rounds")
+
+
+def _farthest(points: DataFrame, features: Sequence[str], centers: list[list[float]]) -> list[float]:
+    """The point with the largest distance to its nearest centre."""
+    distance = F.array_min(F.array(*[
+        sum(((F.col(f) - F.lit(float(c[i]))) ** 2 for i, f in enumerate(features)), F.lit(0.0)) for c in centers
+    ]))
+    return [float(x) for x in points.agg(F.max_by(F.array(*features), distance)).first()[0]]
 
 
 def renumber(assigned: DataFrame) -> DataFrame:
@@ -178,7 +194,7 @@ def silhouette_by_point(
     right = right.withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("br", bucket)
     left = base
     if sample_fraction is not None and sample_fraction < 1.0:
-        chosen = F.pmod(F.xxhash64("account", F.lit(seed + 1)), F.lit(1_000_000)) < F.lit(int(sample_fraction * 1_000_000))
+        chosen = F.pmod(F.xxhash64("account", F.lit(seed + 1)), F.lit(1 << 53)) < F.lit(sample_fraction * (1 << 53))
         left = base.where(chosen)
     left = left.withColumn("bl", bucket).withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     schema = "account string, cluster int, other int, dsum double, cnt long"
@@ -296,12 +312,15 @@ def archetype_names(profiles: DataFrame) -> DataFrame:
 
 
 def save_clustering(points: DataFrame, assigned: DataFrame, scaling: dict, best_k: int, scores: dict, path: str) -> None:
-    """Persist centroids (in scaled space), scaling statistics, feature list, best k and all scores."""
+    """Persist centroids (in scaled space), scaling statistics, best k and all scores.
+
+    ``position`` orders the features as they are in the centroids.
+    """
     spark = points.sparkSession
     cols = [c for c in points.columns if c != "account"]
     centroids = assigned.groupBy("cluster").agg(F.array(*[F.avg(c) for c in cols]).alias("centroid"))
     centroids.write.mode("overwrite").parquet(os.path.join(path, "centroids"))
-    spark.createDataFrame([(c, m, s) for c, (m, s) in scaling.items()], "feature string, mean double, std double").write.mode(
+    spark.createDataFrame([(cols.index(c), c, m, s) for c, (m, s) in scaling.items()], "position int, feature string, mean double, std double").write.mode(
         "overwrite").parquet(os.path.join(path, "scaling"))
     spark.createDataFrame([(int(k), float(v), int(k) == int(best_k)) for k, v in scores.items()] or [(int(best_k), None, True)],
                           "k int, silhouette double, chosen boolean").write.mode("overwrite").parquet(os.path.join(path, "selection"))
@@ -312,9 +331,10 @@ def load_clustering(spark, path: str) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(os.path.join(path, n)) for n in ("centroids", "scaling", "selection")}
 
 
-def assign_saved(accounts: DataFrame, saved: dict[str, DataFrame], features: Sequence[str]) -> DataFrame:
+def assign_saved(accounts: DataFrame, saved: dict[str, DataFrame]) -> DataFrame:
     """Scale accounts with saved statistics and assign each to its nearest saved centroid."""
-    scaling = {r["feature"]: (r["mean"], r["std"]) for r in saved["scaling"].collect()}
+    scaling = {r["feature"]: (r["mean"], r["std"]) for r in saved["scaling"].orderBy("position").collect()}
+    features = list(scaling)
     scaled = accounts.select("account", *[
         (F.lit(0.0) if scaling[f][1] == 0 else (F.col(f) - F.lit(scaling[f][0])) / F.lit(scaling[f][1])).alias(f)
         for f in features

@@ -102,29 +102,18 @@ def position_size_by_regime(rows: DataFrame) -> DataFrame:
 def side_by_regime(rows: DataFrame) -> DataFrame:
     """Regime x side fill counts, zero-filled over every regime and side present.
 
-    Side values are exact text (``BUY`` and ``buy`` differ). The distinct sides
-    are collected once, as ``pivot`` would (at most ``max_sides``), and each
-    regime's counts are spread over that list, so no grid join is needed.
+    Side values are exact text (``BUY`` and ``buy`` differ), and there may be
+    any number of them. Fills are counted once, and the grid comes from the counts.
     """
-    counts = rows.groupBy("classification", "side").agg(F.count(F.lit(1)).alias("fills"))
-    return spread_over_values(counts, "classification", "side", "fills")
-
-
-def spread_over_values(counts: DataFrame, key: str, value_col: str, count_col: str, max_values: int = 10_000) -> DataFrame:
-    """Zero-fill ``counts`` so every ``key`` has a row for every ``value_col`` value present."""
-    values = [r[0] for r in counts.select(value_col).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"more than {max_values} distinct {value_col} values")
-    if not values:
-        return counts.select(key, value_col, count_col)
-    per_key = counts.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.coalesce(F.col(value_col), F.lit("\u0000null")), count_col))).alias("m")
-    )
-    literal = F.array(*[F.lit(v) if v is not None else F.lit(None).cast("string") for v in values])
-    return per_key.select(key, "m", F.explode(literal).alias(value_col)).select(
-        key,
-        value_col,
-        F.coalesce(F.col("m")[F.coalesce(F.col(value_col), F.lit("\u0000null"))], F.lit(0)).cast("bigint").alias(count_col),
+    counts = checkpointed(rows.groupBy("classification", "side").agg(F.count(F.lit(1)).alias("fills")))
+    # An index has a handful of classes.
+    regimes = [F.lit(r[0]).cast("string") for r in counts.select("classification").distinct().collect()]
+    if not regimes:
+        return counts
+    grid = counts.select(F.col("side").alias("grid_side")).distinct().withColumn("grid_regime", F.explode(F.array(*regimes)))
+    same = grid["grid_side"].eqNullSafe(counts["side"]) & grid["grid_regime"].eqNullSafe(counts["classification"])
+    return grid.join(counts, same, "left").select(
+        F.col("grid_regime").alias("classification"), F.col("grid_side").alias("side"), F.coalesce("fills", F.lit(0).cast("long")).alias("fills")
     )
 
 
@@ -188,7 +177,7 @@ def _labelled_partials(rows: DataFrame, segments: DataFrame | None, by: list[str
     """
     partial = rows.groupBy("account", *by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("closed_pnl").cast("decimal(38,18)")).alias("pnl_sum"),
+        exact_sum("closed_pnl").alias("pnl_sum"),
         F.count("closed_pnl").alias("pnl_n"),
         F.sum(_win()).alias("wins"),
         *stat_partials(),
@@ -241,13 +230,13 @@ def pnl_share_by_segment(rows: DataFrame, segments: DataFrame | None = None) ->
 
 def net_pnl_by_regime(rows: DataFrame) -> DataFrame:
     """Realized PnL before and after fees per regime (a negative fee is a rebate and adds to net PnL)."""
-    net = F.col("closed_pnl").cast("decimal(38,18)") - F.col("fee").cast("decimal(38,18)")
+    net = exact_sum(F.col("closed_pnl") - F.col("fee"))
     return rows.groupBy("classification").agg(
         F.count(F.lit(1)).alias("fills"),
         exact_sum("closed_pnl").alias("gross_pnl"),
         exact_sum("fee").alias("fees"),
-        F.sum(net).cast("double").alias("net_pnl"),
-        F.try_divide(F.sum(net).cast("double"), F.count(F.lit(1)).cast("double")).alias("mean_net_pnl"),
+        net.alias("net_pnl"),
+        F.try_divide(net, F.count(F.lit(1)).cast("double")).alias("mean_net_pnl"),
     )
 
 

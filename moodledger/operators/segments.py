@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import exact_avg
+from ..functions.numbers import exact_avg, exact_sum
 from ..functions.stats import quantiles
 from ..session import checkpointed
 
@@ -29,9 +29,9 @@ def stat_partials() -> list:
     """Aggregates of fills from which the segment statistics roll up over any finer grouping."""
     return [
         F.count(F.lit(1)).alias("__rows"),
-        F.sum(F.col("leverage_proxy").cast("decimal(38,18)")).alias("__lev_sum"),
+        exact_sum("leverage_proxy").alias("__lev_sum"),
         F.count("leverage_proxy").alias("__lev_n"),
-        F.sum(F.col("closed_pnl").cast("decimal(38,18)")).alias("__pnl_sum"),
+        exact_sum("closed_pnl").alias("__pnl_sum"),
         F.count("closed_pnl").alias("__pnl_n"),
         (F.var_pop("closed_pnl") * F.count("closed_pnl")).alias("__pnl_m2"),
     ]

@@ -23,7 +23,7 @@ from ..operators.preprocess import population_scaling, standardize
 from ..operators.segments import account_segments
 from ..scratch import Scratch
 from ..session import checkpointed
-from ..sources.files import read_results, write_enriched, write_metrics, write_results
+from ..sources.files import read_enriched_csv, read_results, write_enriched, write_metrics, write_results
 from ..sources.tables import read_fear_greed, read_fill_exports, read_fills
 from .model import PREDICTION_COLUMNS
 
@@ -77,21 +77,26 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def run_model(
-    spark: SparkSession, data_dir: str, out_dir: str, trees: int = 350, n_init: int = 20, seed: int = 42
+    spark: SparkSession, data_dir: str | None, out_dir: str, trees: int = 350, n_init: int = 20, seed: int = 42,
+    enriched_csv: str | None = None,
 ) -> dict:
     """Clean the enriched hand-off, build account-days, label, split, train, evaluate, cluster and save.
 
     Writes six tables (labelled, predictions, latest, accounts, profiles,
     daily), the metrics document and two models under ``out_dir``. The bucket
     thresholds and the segments see all days before the split, so they carry
-    information from the test period.
+    information from the test period. With ``enriched_csv``, a CSV file of
+    enriched fills, nothing is read from ``data_dir``.
     """
-    fills, index = read_fills(spark, data_dir), read_fear_greed(spark, data_dir)
-    kept = kept_fills(fills, index)
-    segments = checkpointed(account_segments(kept))
-    handoff = os.path.join(out_dir, "enriched")
-    write_enriched(attach_segments(kept, segments), handoff)
-    rows = clean_enriched(spark.read.parquet(handoff))
+    if enriched_csv:
+        rows = checkpointed(clean_enriched(read_enriched_csv(spark, enriched_csv)))
+    else:
+        fills, index = read_fills(spark, data_dir), read_fear_greed(spark, data_dir)
+        kept = kept_fills(fills, index)
+        segments = checkpointed(account_segments(kept))
+        handoff = os.path.join(out_dir, "enriched")
+        write_enriched(attach_segments(kept, segments), handoff)
+        rows = clean_enriched(spark.read.parquet(handoff))
     labels = rows.groupBy("account").agg(*[F.max(c).alias(c) for c in ("leverage_group", "freq_group", "consistency_group")])
     daily = features.account_day_features(rows, labels)
     lab = features.labelled(daily)

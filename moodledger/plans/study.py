@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, profiling
+from ..operators import metrics, profiling, reactions
 from ..operators.cleaning import validate_fills as validate
 from ..operators.enrich import enrich, joined_fills, kept_fills
+from ..operators.merge import merge_exports
 from ..operators.segments import account_segments as segment_accounts
+from ..sources.exports import ingest
 from ..sources.tables import read_fear_greed, read_fill_exports, read_fills
 
 
@@ -165,3 +167,25 @@ def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_regime_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each account trades under each market regime."""
     return metrics.account_regime_pnl(kept(spark, data_dir))
+
+
+def regime_change_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account PnL on the days around a change of regime: do traders react to a turn in sentiment?"""
+    return reactions.regime_change_pnl(read_fills(spark, data_dir), read_fear_greed(spark, data_dir))
+
+
+def account_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's deepest fall from an earlier high, with its dates and recovery."""
+    return reactions.account_drawdowns(read_fills(spark, data_dir))
+
+
+def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sentiment leads trading or follows it, by lag in days."""
+    return reactions.sentiment_lead_lag(read_fills(spark, data_dir), read_fear_greed(spark, data_dir))
+
+
+def restated_account_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-days that new export files would change, to review before a merge; writes nothing to the table."""
+    fills = read_fills(spark, data_dir)
+    rows, _ = ingest(read_fill_exports(spark, data_dir))
+    return reactions.restated_account_days(fills, merge_exports(fills, rows))

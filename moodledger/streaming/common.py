@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..sources.tables import EXPORT_LINE_COLUMNS, FILL_COLUMNS
 
@@ -26,9 +27,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a per-batch table, without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a per-batch table, which may be empty, without the batch column."""
+    return spark.read.schema(StructType([*schema, StructField("batch_id", IntegerType())])).parquet(path).drop("batch_id")
 
 
 def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -49,8 +49,10 @@ def run_export_stream(
 
 
 def read_export_rows(spark: SparkSession, rows_dir: str) -> DataFrame:
-    return read_batches(spark, rows_dir)
+    rows, _ = ingest(spark.createDataFrame([], EXPORT_LINE_SCHEMA))
+    return read_batches(spark, rows_dir, rows.schema)
 
 
 def read_export_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return read_batches(spark, quarantine_dir)
+    _, bad = ingest(spark.createDataFrame([], EXPORT_LINE_SCHEMA))
+    return read_batches(spark, quarantine_dir, bad.schema)

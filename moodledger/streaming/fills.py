@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numbers import exact_sum
 from ..operators.enrich import kept_fills
 from .common import FILL_SCHEMA, latest_by_key, write_batch
 
@@ -17,9 +18,6 @@ ENRICHED_STREAM_COLUMNS = [
     "start_position", "crossed", "order_id", "closed_pnl", "fee", "tx_hash", "trade_id", "trade_epoch", "received_at",
     "trade_ts", "date", "sentiment_epoch", "value", "classification", "win", "leverage_proxy",
 ]
-# A fill may land up to twenty days after it was made; one more day covers the
-# zone offset between trade time and landing time and files landing out of order.
-DEFAULT_LATENESS = "21 days"
 
 
 def read_fill_stream(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
@@ -63,23 +61,14 @@ def run_enrich_stream(
     return output_dir
 
 
-def account_day_stream(fills: DataFrame, index: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def account_day_stream(fills: DataFrame, index: DataFrame) -> DataFrame:
     """Running fills and realized PnL per account and trade day.
 
-    Watermarks need an instant, while trade days are wall-clock dates, so each
-    row carries ``event_day``: the instant ``unix_date(date)`` days after the
-    epoch, which does not depend on the session time zone. Grouping on it lets
-    the state of a day go once no fill for it can still arrive, so state stays
-    bounded by the lateness, not by history.
+    There is no watermark, so a fill counts however late it lands. State holds
+    one row per account and day; the RocksDB state store keeps it on disk.
     """
-    rows = enrich_stream(fills, index).withColumn(
-        "event_day", F.timestamp_seconds(F.unix_date("date").cast("long") * 86400)
-    )
-    return (
-        rows.withWatermark("event_day", lateness)
-        .groupBy("account", "event_day", "date")
-        .agg(F.count(F.lit(1)).alias("fills"), F.sum(F.col("closed_pnl").cast("decimal(38,18)")).alias("pnl"))
-        .select("account", "date", "fills", F.col("pnl").cast("double").alias("daily_pnl"))
+    return enrich_stream(fills, index).groupBy("account", "date").agg(
+        F.count(F.lit(1)).alias("fills"), exact_sum("closed_pnl").alias("daily_pnl")
     )
 
 
@@ -90,7 +79,6 @@ def run_account_day_stream(
     output_dir: str,
     checkpoint_dir: str,
     max_files: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
 ) -> str:
     """Keep the account-day table current: each micro-batch writes its updated keys.
 
@@ -103,7 +91,7 @@ def run_account_day_stream(
         write_batch(batch, output_dir, batch_id)
 
     query = (
-        account_day_stream(read_fill_stream(spark, landing_dir, max_files), index, lateness)
+        account_day_stream(read_fill_stream(spark, landing_dir, max_files), index)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(upsert)

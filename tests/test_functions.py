@@ -71,14 +71,13 @@ def test_clamp_keeps_null(spark):
     assert [r["c"] for r in df.collect()] == [1e12, -1e12, None, 5.0]
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_exact_quantiles_both_plans(spark, limit):
+def test_exact_quantiles(spark):
     rng = random.Random(7)
     values = [rng.choice([0.0, 0.0, 1.5, -3.0]) if rng.random() < 0.4 else rng.gauss(0, 100) for _ in range(3000)]
     values += [None] * 50
     df = spark.createDataFrame([(v, float(i % 17)) for i, v in enumerate(values)], "x double, y double")
     probs = [0.0, 0.33, 0.5, 0.67, 0.8, 1.0]
-    got = exact_quantiles(df, ["x", "y"], probs, buckets=16, single_buffer_limit=limit)
+    got = exact_quantiles(df, ["x", "y"], probs, buckets=16)
     xs = np.array([v for v in values if v is not None])
     ys = np.array([float(i % 17) for i in range(len(values))])
     for p, g in zip(probs, got["x"]):

@@ -79,7 +79,7 @@ def test_saved_clustering_reassigns_the_same(spark, tmp_path):
     assigned = clustering.fit_kmeans(points, ["x", "y"], 2, n_init=2).persist()
     path = str(tmp_path / "clustering")
     clustering.save_clustering(points, assigned, scaling, 2, {2: 0.9}, path)
-    again = clustering.assign_saved(accounts, clustering.load_clustering(spark, path), ["x", "y"])
+    again = clustering.assign_saved(accounts, clustering.load_clustering(spark, path))
     got = {r["account"]: r["cluster"] for r in again.collect()}
     want = {r["account"]: r["cluster"] for r in assigned.collect()}
     assert got == want
@@ -103,7 +103,7 @@ def test_versioned_merge_is_atomic_and_repeatable(spark, tmp_path):
     # A merge stopped after writing its data but before committing: made up by writing data only.
     merge_exports(read_current(spark, root), rows).write.parquet(str(tmp_path / "fills_table" / "data" / "version=3"))
     assert current_version(spark, root) == 2
-    assert publish(merge_exports(read_current(spark, root), rows), root) == 4
+    assert publish(merge_exports(read_current(spark, root), rows), root) == 3  # a stopped merge takes no version number
     again = sorted(map(tuple, read_current(spark, root).collect()), key=str)
     assert again == first
     assert sorted(r["closed_pnl"] for r in read_current(spark, root).collect()) == [1.0, 7.0]
