@@ -143,6 +143,10 @@ def listed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
 
 
+def count_of(kind: str, found: Column) -> Column:
+    return F.size(F.filter(found, lambda x: x["kind"] == kind)).cast("long")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of personal data in every row of ``documents``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
@@ -150,7 +154,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = [kind.name for kind in KINDS if kind.base]
     return find_personal_data(docs).select(
         "doc_id",
-        *(F.size(F.filter(found, lambda x, name=name: x["kind"] == name)).cast("long").alias(f"n_{name}") for name in base),
+        *(count_of(name, found).alias(f"n_{name}") for name in base),
         F.sha2(listed(F.filter(found, lambda x: x["kind"].isin(base))), 256).alias("base_sha256"),
         listed(found).alias("spans"),
     )

@@ -1,11 +1,12 @@
 """All personal data here is made up for the tests."""
 
+import hashlib
 import os
 import re
 
 import pytest
 
-from moodledger.llm.personal_data import KINDS, find_personal_data
+from moodledger.llm.personal_data import KINDS, find_personal_data, personal_data_report
 
 SCHEMA = "doc_id long, text string, email string, personal_data int"
 
@@ -61,6 +62,18 @@ def test_base_spans_of_invented_documents(spark, data_root):
         assert [(s.kind, s.start, s.end) for s in r.personal_data if s.kind in PATTERNS] == base_spans(r.text)
 
 
+def test_report_of_invented_documents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = personal_data_report(spark, folder).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        base = base_spans(texts[r.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and r.spans.startswith(listed)
+        assert [r[f"n_{kind}"] for kind in PATTERNS] == [sum(s[0] == kind for s in base) for kind in PATTERNS]
+
+
 @pytest.mark.parametrize("text, kinds", [
     ("my IBAN is GB82 WEST 1234 5698 7654 32.", ["iban"]),
     ("my IBAN is GB82 WEST 1234 5698 7654 33.", []),
