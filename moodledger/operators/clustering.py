@@ -149,10 +149,11 @@ def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, n_init: int =
     return renumber(refine(points, features, centers))
 
 
-def _block_sums(features: list[str]):
+def _block_sums(features: list[str], labels: list[str]):
+    """Distances from each left point to the points of the right block, summed per labelling and cluster."""
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"account": [], "cluster": [], "other": [], "dsum": [], "cnt": []})
+            return pd.DataFrame({"account": [], "labelling": [], "cluster": [], "other": [], "dsum": [], "cnt": []})
         a = left[features].to_numpy(dtype=float)
         b = right[features].to_numpy(dtype=float)
         d2 = np.zeros((len(a), len(b)))
@@ -160,16 +161,17 @@ def _block_sums(features: list[str]):
             diff = a[:, j][:, None] - b[None, :, j]
             d2 += diff * diff
         d = np.sqrt(d2)
-        rc = right["cluster"].to_numpy()
         out = []
-        for c in np.unique(rc):
-            m = rc == c
+        for i, label in enumerate(labels):
+            clusters, member = np.unique(right[label].to_numpy(), return_inverse=True)
+            belongs = np.eye(len(clusters))[member]
             out.append(pd.DataFrame({
-                "account": left["account"].to_numpy(),
-                "cluster": left["cluster"].to_numpy(),
-                "other": np.full(len(left), c),
-                "dsum": d[:, m].sum(axis=1),
-                "cnt": np.full(len(left), int(m.sum())),
+                "account": np.repeat(left["account"].to_numpy(), len(clusters)),
+                "labelling": i,
+                "cluster": np.repeat(left[label].to_numpy(), len(clusters)),
+                "other": np.tile(clusters, len(left)),
+                "dsum": (d @ belongs).ravel(),
+                "cnt": np.tile(belongs.sum(axis=0).astype(int), len(left)),
             }))
         return pd.concat(out, ignore_index=True)
 
@@ -182,32 +184,46 @@ def silhouette_by_point(
     block_rows: int = 2048,
     sample_fraction: float | None = None,
     seed: int = 42,
+    labels: Sequence[str] = ("cluster",),
 ) -> DataFrame:
-    """Per scored point: ``a``, ``b`` and its silhouette ``s`` (0 when alone or ``max(a, b) = 0``)."""
-    features = list(features)
-    base = assigned.select("account", F.col("cluster").cast("int").alias("cluster"), *[F.col(f).cast("double") for f in features])
-    n = base.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    bucket = F.pmod(F.xxhash64("account", F.lit(seed)), F.lit(blocks)).cast("int")
-    # Fresh aliases keep the two sides of the block self-join distinct for the analyzer.
-    right = base.select(*[F.col(c).alias(c) for c in base.columns])
-    right = right.withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("br", bucket)
+    """Per scored point: ``a``, ``b`` and its silhouette ``s`` (0 when alone or ``max(a, b) = 0``).
+
+    ``labels`` names the columns that each hold one clustering of the points.
+    All are scored from the same distances; ``labelling`` is the place in ``labels``.
+    """
+    features, labels = list(features), list(labels)
+    base = assigned.select(
+        "account", *[F.col(c).cast("int").alias(c) for c in labels], *[F.col(f).cast("double") for f in features]
+    )
+
+    def block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("account", F.lit(seed)), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    right_blocks = left_blocks = max(1, math.ceil(base.count() / block_rows))
     left = base
     if sample_fraction is not None and sample_fraction < 1.0:
         chosen = F.pmod(F.xxhash64("account", F.lit(seed + 1)), F.lit(1 << 53)) < F.lit(sample_fraction * (1 << 53))
         left = base.where(chosen)
-    left = left.withColumn("bl", bucket).withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    schema = "account string, cluster int, other int, dsum double, cnt long"
+        # All points are copied once per block of the sample, not once per block of all points.
+        left_blocks = max(1, math.ceil(left.count() / block_rows))
+    left = left.withColumn("bl", block(left_blocks)).withColumn("br", every(right_blocks))
+    # Fresh aliases keep the two sides of the block self-join distinct for the analyzer.
+    right = base.select(*[F.col(c).alias(c) for c in base.columns])
+    right = right.withColumn("br", block(right_blocks)).withColumn("bl", every(left_blocks))
+    schema = "account string, labelling int, cluster int, other int, dsum double, cnt long"
     sums = (
         left.groupBy("bl", "br")
         .cogroup(right.groupBy("bl", "br"))
-        .applyInPandas(_block_sums(features), schema)
-        .groupBy("account", "cluster", "other")
+        .applyInPandas(_block_sums(features, labels), schema)
+        .groupBy("account", "labelling", "cluster", "other")
         .agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     )
     own = F.when(F.col("other") == F.col("cluster"), F.try_divide(F.col("dsum"), F.col("cnt") - 1))
     nearest_other = F.when(F.col("other") != F.col("cluster"), F.try_divide(F.col("dsum"), F.col("cnt")))
-    per_point = sums.groupBy("account", "cluster").agg(
+    per_point = sums.groupBy("account", "labelling", "cluster").agg(
         F.max(F.when(F.col("other") == F.col("cluster"), F.col("cnt"))).alias("own_n"),
         F.max(own).alias("a"),
         F.min(nearest_other).alias("b"),
@@ -215,17 +231,21 @@ def silhouette_by_point(
     s = F.when(
         (F.col("own_n") <= 1) | F.col("b").isNull() | (F.greatest("a", "b") == 0), F.lit(0.0)
     ).otherwise(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")))
-    return per_point.select("account", "cluster", "a", "b", s.alias("s"))
+    return per_point.select("account", "labelling", "cluster", "a", "b", s.alias("s"))
 
 
-def silhouette(assigned: DataFrame, features: Sequence[str], block_rows: int = 2048) -> DataFrame:
-    """One row: mean Euclidean silhouette over accounts, accounts, clusters."""
-    scored = silhouette_by_point(assigned, features, block_rows)
-    return scored.agg(
+def _scores() -> list[Column]:
+    """Mean silhouette, accounts and clusters of scored points."""
+    return [
         F.avg("s").alias("silhouette"),
         F.count(F.lit(1)).alias("accounts"),
         F.count_distinct("cluster").cast("int").alias("clusters"),
-    )
+    ]
+
+
+def silhouette(assigned: DataFrame, features: Sequence[str], block_rows: int = 2048) -> DataFrame:
+    """One row: mean Euclidean silhouette over accounts, accounts, clusters."""
+    return silhouette_by_point(assigned, features, block_rows).agg(*_scores())
 
 
 def sampled_silhouette(
@@ -257,28 +277,26 @@ def choose_k(
     ks = list(range(k_min, min(k_max, max(k_min, n - 1)) + 1))
     centers = kmeans_starts(points, features, ks, n_init=n_init, seed=seed)
 
-    def evaluate(k: int):
+    def assign(k: int) -> DataFrame:
         assigned = renumber(refine(points, features, centers[k])).persist()
-        row = silhouette(assigned, features, block_rows).collect()[0]
-        return k, assigned, row
+        assigned.count()
+        return assigned
 
-    scores: dict[int, float] = {}
-    assignments: dict[int, DataFrame] = {}
-    # The k values are independent jobs; evaluate them concurrently.
+    # The k values are independent jobs; run them concurrently.
     with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
-        for k, assigned, row in pool.map(evaluate, ks):
-            if row["clusters"] is None or row["clusters"] < 2:
-                assigned.unpersist()
-                continue
-            scores[k] = float(row["silhouette"])
-            assignments[k] = assigned
-    if not scores:
-        return k_min, scores, None, centers
-    best = max(scores, key=lambda k: (scores[k], -k))
-    for k, a in assignments.items():
+        assignments = dict(zip(ks, pool.map(assign, ks)))
+    labels = {k: f"cluster_{k}" for k in ks}
+    together = points.select("account", *features)
+    for k, assigned in assignments.items():
+        together = together.join(assigned.select("account", F.col("cluster").alias(labels[k])), "account")
+    scored = silhouette_by_point(together, features, block_rows, labels=list(labels.values()))
+    rows = scored.groupBy("labelling").agg(*_scores()).collect()
+    scores = {ks[r["labelling"]]: float(r["silhouette"]) for r in sorted(rows, key=lambda r: r["labelling"]) if r["clusters"] > 1}
+    best = max(scores, key=lambda k: (scores[k], -k), default=None)
+    for k, assigned in assignments.items():
         if k != best:
-            a.unpersist()
-    return best, scores, assignments[best], centers
+            assigned.unpersist()
+    return (k_min, scores, None, centers) if best is None else (best, scores, assignments[best], centers)
 
 
 def cluster_profiles(accounts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources.tables import FILL_COLUMNS
 
 
@@ -30,7 +31,7 @@ def merge_exports(fills: DataFrame, export_rows: DataFrame) -> DataFrame:
     export lacks. Applying the merge again with the same exports gives the same
     table.
     """
-    winners = export_winners(export_rows)
+    winners = checkpointed(export_winners(export_rows))  # read twice; the export lines are parsed once
     if "source_file" not in fills.columns:
         fills = fills.withColumn("source_file", F.lit(None).cast("string"))
     kept = fills.join(winners.select("trade_id"), "trade_id", "left_anti")

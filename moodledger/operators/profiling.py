@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from ..functions.numbers import is_missing
 from ..functions.times import parse_fill_time
+from .cleaning import with_fill_times
 from .joins import broadcast_if_small
 
 
@@ -89,6 +90,18 @@ def preview(df: DataFrame, order_by: list, n: int = 5, cols: list[str] | None =
     return ranked.select("rank", *(cols or df.columns))
 
 
+def source_date_ranges(fills: DataFrame, index: DataFrame) -> DataFrame:
+    """The days that fills and the index cover, one row each."""
+    return date_range(with_fill_times(fills), "date", "fills").unionByName(date_range(index, "date", "fear_greed"))
+
+
+def latest_fills(rows: DataFrame, n: int = 5) -> DataFrame:
+    """The newest enriched fills."""
+    order = [F.desc("trade_ts"), F.desc("trade_epoch"), F.desc("trade_id"), F.asc("account")]
+    cols = ["account", "trade_id", "trade_ts", "coin", "side", "size_usd", "closed_pnl", "classification"]
+    return preview(rows, order, n, cols)
+
+
 def unmatched_days(fills: DataFrame, index: DataFrame, text_col: str = "timestamp_ist") -> DataFrame:
     """Days with readable fills but no index row: fills and distinct accounts per day."""
     parsed = fills.select("account", F.to_date(parse_fill_time(text_col)).alias("date")).where(F.col("date").isNotNull())

@@ -52,6 +52,9 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
             profiling.duplicate_count(fills, "fills"), profiling.duplicate_count(index, "fear_greed"),
             profiling.duplicate_count(read_fill_exports(spark, data_dir), "fill_exports"),
         ]),
+        "source_date_ranges": profiling.source_date_ranges(fills, index),
+        "latest_fills": profiling.latest_fills(kept),
+        "latest_index_days": profiling.preview(index, [F.desc("date"), F.asc("sentiment_epoch")]),
         "unmatched_fill_days": profiling.unmatched_days(fills, index),
         "unparsed_fill_times": profiling.unparsed_times(fills),
         "enriched_fills": attach_segments(kept, segments),
@@ -78,7 +81,7 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 def run_model(
     spark: SparkSession, data_dir: str | None, out_dir: str, trees: int = 350, n_init: int = 20, seed: int = 42,
-    enriched_csv: str | None = None,
+    enriched_csv: str | None = None, max_training_rows: int | None = None,
 ) -> dict:
     """Clean the enriched hand-off, build account-days, label, split, train, evaluate, cluster and save.
 
@@ -86,7 +89,8 @@ def run_model(
     daily), the metrics document and two models under ``out_dir``. The bucket
     thresholds and the segments see all days before the split, so they carry
     information from the test period. With ``enriched_csv``, a CSV file of
-    enriched fills, nothing is read from ``data_dir``.
+    enriched fills, nothing is read from ``data_dir``. ``max_training_rows``
+    bounds the rows that the forest is fitted on; by default it gets all.
     """
     if enriched_csv:
         rows = checkpointed(clean_enriched(read_enriched_csv(spark, enriched_csv)))
@@ -102,7 +106,7 @@ def run_model(
     lab = features.labelled(daily)
     train, test, cutoff = features.time_split(lab)
 
-    model = fit_classifier(train, trees=trees, seed=seed)
+    model = fit_classifier(train, trees=trees, seed=seed, max_rows=max_training_rows)
     save_classifier(model, os.path.join(out_dir, "models", "classifier"))
     preds = checkpointed(score(model, test, PREDICTION_COLUMNS))
     latest_rows = features.latest_per_account(lab, cols=[c for c in lab.columns if c not in ("account", "date")])

@@ -7,7 +7,6 @@ Each function takes a session and the folder holding the ``fills``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import metrics, profiling, reactions
 from ..operators.cleaning import validate_fills as validate
@@ -60,18 +59,11 @@ def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    fills, index = _inputs(spark, data_dir)
-    from ..operators.cleaning import with_fill_times
-
-    return profiling.date_range(with_fill_times(fills), "date", "fills").unionByName(
-        profiling.date_range(index, "date", "fear_greed")
-    )
+    return profiling.source_date_ranges(*_inputs(spark, data_dir))
 
 
 def preview_latest_fills(spark: SparkSession, data_dir: str) -> DataFrame:
-    order = [F.desc("trade_ts"), F.desc("trade_epoch"), F.desc("trade_id"), F.asc("account")]
-    cols = ["account", "trade_id", "trade_ts", "coin", "side", "size_usd", "closed_pnl", "classification"]
-    return profiling.preview(kept(spark, data_dir), order, 5, cols)
+    return profiling.latest_fills(kept(spark, data_dir))
 
 
 def unmatched_fill_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,21 @@ def test_classifier_learns_planted_signal_and_reloads(spark, tmp_path):
     again = score(load_classifier(path), test, ["account", "date", "profitability_bucket"])
     key = ["account", "date", "profitability_bucket"]
     assert sorted(map(tuple, again.orderBy(*key).collect())) == sorted(map(tuple, preds.orderBy(*key).collect()))
+
+
+def test_sampled_silhouette_scores_the_sample_against_all_points(spark):
+    rows = [(f"a{i:03d}", i % 3, float(i % 3) * 5 + i * 0.01, float(i % 7)) for i in range(120)]
+    points = spark.createDataFrame(rows, "account string, cluster int, x double, y double")
+    exact = {r["account"]: r["s"] for r in clustering.silhouette_by_point(points, ["x", "y"]).collect()}
+    part = clustering.silhouette_by_point(points, ["x", "y"], block_rows=16, sample_fraction=0.3).collect()
+    assert 0 < len(part) < 120
+    assert all(r["s"] == pytest.approx(exact[r["account"]], rel=1e-9) for r in part)
+
+
+def test_clusterings_scored_together_match_each_alone(spark):
+    rows = [(f"a{i:03d}", i % 2, i % 5, float(i % 2) * 9 + i * 0.1) for i in range(60)]
+    points = spark.createDataFrame(rows, "account string, two int, five int, x double")
+    both = clustering.silhouette_by_point(points, ["x"], block_rows=13, labels=["two", "five"]).groupBy("labelling").avg("s").collect()
+    for r in both:
+        alone = clustering.silhouette(points.withColumnRenamed(["two", "five"][r[0]], "cluster"), ["x"]).first()
+        assert r["avg(s)"] == pytest.approx(alone["silhouette"], rel=1e-9)
