@@ -19,18 +19,17 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataF
     """
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     current = scratch.store(pairs.distinct(), f"{name}-0")
-    state, step = None, 0
-    while (now := _fingerprint(current)) != state:
-        state, step = now, step + 1
-        turned = current.select(F.col("low").alias("high"), F.col("high").alias("low"))
-        both = scratch.store(current.unionByName(turned), f"{name}-{step}-both")
+    step = 0
+    while not _settled(current):
+        step += 1
+        both = current.unionByName(current.select(F.col("low").alias("high"), F.col("high").alias("low")))
         larger = _to_smallest(both, scratch, f"{name}-{step}-all").where("low > high").select(F.col("low").alias("high"), "smallest")
         larger = scratch.store(larger.withColumnRenamed("smallest", "low").distinct(), f"{name}-{step}-larger")
         smaller = _to_smallest(larger, scratch, f"{name}-{step}-smaller")
         linked = smaller.select("high", "smallest").unionByName(smaller.select(F.col("low").alias("high"), "smallest"))
         linked = linked.where("high <> smallest").select("high", F.col("smallest").alias("low")).distinct()
         current = scratch.store(linked, f"{name}-{step}")
-        scratch.drop(f"{name}-{step - 1}", f"{name}-{step}-both", f"{name}-{step}-larger", f"{name}-{step}-all", f"{name}-{step}-smaller")
+        scratch.drop(f"{name}-{step - 1}", f"{name}-{step}-larger", f"{name}-{step}-all", f"{name}-{step}-smaller")
     members = current.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
 
@@ -41,5 +40,9 @@ def _to_smallest(pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     return join_groups(pairs, scratch.store(smallest, name), ["high"], F.col("n") > HOT_SHARE * pairs.count())
 
 
-def _fingerprint(pairs: DataFrame) -> tuple:
-    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+def _settled(pairs: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour or only larger ones."""
+    ends = pairs.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        pairs.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles")).where("roles > 1").isEmpty()

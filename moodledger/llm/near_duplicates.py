@@ -21,7 +21,8 @@ from moodledger.llm.keyed_joins import HOT_SHARE, SMALL_ROWS, join_groups
 from moodledger.llm.shingles import HALF, mix, shingle_set, tile_keys
 from moodledger.scratch import Scratch
 
-# Two sets link when 100 * intersection >= 90 * union.
+# Two sets of shingles of so many words link when 100 * intersection >= LINK_PERCENT * union.
+SHINGLE_WORDS = 3
 LINK_PERCENT = 90
 
 # Shingles compared by one task at most, apart from those of a single pair.
@@ -34,12 +35,12 @@ MAX_BITS = 8192
 SETS = "row long, doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>"
 
 
-def describe_sets(rows: DataFrame) -> DataFrame:
+def describe_sets(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Size, 128-bit identity and tile keys of every text's shingle set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py()) for text in batch.column(2)]
-            keys = [tile_keys(s) for s in found]
+            found = [shingle_set(text.as_py(), shingle_words) for text in batch.column(2)]
+            keys = [tile_keys(s, percent) for s in found]
             identity = [[int(x.view(np.int64)) for x in (mix(s).sum(dtype=np.uint64), mix(s ^ HALF).sum(dtype=np.uint64))] for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(map(len, found), pa.int64()),
@@ -64,39 +65,42 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(rows, axis=1).view(np.uint64)
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """The exact test on two sorted sets."""
     shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * shared >= LINK_PERCENT * (len(a) + len(b) - shared)
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect every two sets which any chain of links connects."""
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """The sets that chains of links connect, each as links from its smallest id to the others."""
     sizes = np.array([len(s) for s in sets])
     maps = bitmaps(sets)
     waiting = np.ones(len(sets), bool)
     links = []
     for start in range(len(sets)):
-        frontier = [start] if waiting[start] else []
+        if not waiting[start]:
+            continue
         waiting[start] = False
-        while frontier:
-            one = frontier.pop()
+        chain, done = [start], 0
+        while done < len(chain):
+            one = chain[done]
+            done += 1
             others = np.flatnonzero(waiting)
             total = sizes[others] + sizes[one]
             # differences = union - intersection <= (100 - p) / (100 + p) * (size + size)
-            most = total * (100 - LINK_PERCENT) // (100 + LINK_PERCENT)
+            most = total * (100 - percent) // (100 + percent)
             near = np.abs(sizes[others] - sizes[one]) <= most
             others, most = others[near], most[near]
             differing = np.bitwise_count(maps[others] ^ maps[one]).sum(axis=1)
-            for other in others[differing <= most]:
-                if linked(sets[one], sets[other]):
-                    links.append((int(ids[one]), int(ids[other])))
-                    waiting[other] = False
-                    frontier.append(int(other))
+            found = [int(other) for other in others[differing <= most] if linked(sets[one], sets[other], percent)]
+            waiting[found] = False
+            chain += found
+        smallest = ids[chain].min()
+        links += [(int(smallest), int(i)) for i in ids[chain] if i != smallest]
     return links
 
 
-def link_within_clusters(members: DataFrame) -> DataFrame:
+def link_within_clusters(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between the documents of each cluster, from ``cluster``, ``block``, ``blocks``, ``doc_id`` and ``text``.
 
     A large cluster is cut into blocks, and each two of its blocks are compared
@@ -104,12 +108,12 @@ def link_within_clusters(members: DataFrame) -> DataFrame:
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py()).tobytes() for text in batch.column(4)]
+            found = [shingle_set(text.as_py(), shingle_words).tobytes() for text in batch.column(4)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())], [*batch.schema.names[:4], "shingles"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
-        return pd.DataFrame(spanning_links(rows.doc_id.to_numpy(), sets), columns=["a", "b"], dtype="int64")
+        return pd.DataFrame(spanning_links(rows.doc_id.to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
     sets = members.select("cluster", "block", "blocks", "doc_id", "text").mapInArrow(
         hashed, "cluster long, block long, blocks long, doc_id long, shingles binary"
@@ -122,12 +126,12 @@ def link_within_clusters(members: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = LINK_PERCENT) -> DataFrame:
     """Group documents that chains of near-equal texts connect.
 
     ``docs`` needs an integer ``doc_id`` and ``text``; other columns are
-    ignored. Two documents link when their sets of three-word shingles have a
-    Jaccard similarity of at least 0.9. One row per input row comes back:
+    ignored. Two documents link when their sets of ``shingle_words``-word shingles
+    have a Jaccard similarity of at least ``percent`` in a hundred. One row per input row comes back:
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     that links reach. Texts that are NULL or have no words link with nothing.
     Rows that repeat a ``doc_id`` count as one document. A row without
@@ -136,7 +140,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    sets = scratch.store(describe_sets(rows), "sets")
+    sets = scratch.store(describe_sets(rows, shingle_words, percent), "sets")
 
     identity = ["set_1", "set_2"]
     classes = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*identity).agg(
@@ -163,7 +167,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = scratch.store(members, "placed")
     few = members.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(members) if few else members, "doc_id")
-    groups = connected_components(link_within_clusters(texts), scratch, "groups")
+    groups = connected_components(link_within_clusters(texts, shingle_words, percent), scratch, "groups")
 
     result = classes.select(*identity, "first", "copies").join(
         groups.withColumnRenamed("node", "first"), "first", "left"

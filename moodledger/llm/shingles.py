@@ -7,16 +7,12 @@ from functools import lru_cache
 import numpy as np
 import xxhash
 
-SHINGLE_WORDS = 3
-
-# Odd 64-bit multipliers: one per word of a shingle, then those of the finishing mix.
-WORD_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+# Odd 64-bit multipliers: the next word of a shingle counts WORD_FACTOR times the one before.
+WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+BAND_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 MIX_FACTOR = np.uint64(0xFF51AFD7ED558CCD)
 HALF = np.uint64(32)
 
-# A band's largest size is this many times its smallest.
-BAND_GROWTH = 1.25
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that any of their bits can be used as a hash."""
@@ -24,57 +20,62 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> HALF)) * MIX_FACTOR
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted hashes of the distinct three-word shingles of a text, A-Z in lower case.
+def shingle_set(text: str | None, words_each: int = 3) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``words_each`` words of a text, A-Z in lower case.
 
-    A text of one or two words has one shingle; one without words has none.
+    A text with fewer words has one shingle; one without words has none.
     """
     words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if 0 < len(words) < SHINGLE_WORDS:
-        hashes = np.concatenate([hashes, np.zeros(SHINGLE_WORDS - len(words), np.uint64)])
-    n = len(hashes) - SHINGLE_WORDS + 1
-    if n <= 0:
+    if not words:
         return np.empty(0, np.uint64)
-    return np.unique(mix(sum(hashes[i : i + n] * WORD_FACTORS[i] for i in range(SHINGLE_WORDS))))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.concatenate([hashes, np.zeros(max(0, words_each - len(words)), np.uint64)])
+    n = len(hashes) - words_each + 1
+    shingles = hashes[:n]
+    for i in range(1, words_each):
+        shingles = shingles * WORD_FACTOR + hashes[i : i + n]
+    return np.unique(mix(shingles))
 
 
 @lru_cache(maxsize=None)
-def band_edges(up_to: int) -> tuple[int, ...]:
-    """Smallest sizes of the bands that cover sizes from 1 to at least ``up_to``."""
+def band_edges(up_to: int, percent: int) -> tuple[int, ...]:
+    """Smallest sizes of the bands that cover sizes from 1 to at least ``up_to``.
+
+    Similar sets lie in the same band or in neighbouring ones.
+    """
     edges = [1]
     while edges[-1] <= up_to:
-        edges.append(max(edges[-1] + 1, int(edges[-1] * BAND_GROWTH)))
+        edges.append(max(edges[-1] + 1, edges[-1] * 100 * 100 // (percent * percent)))
     return tuple(edges)
 
 
-def tile_keys(shingles: np.ndarray) -> np.ndarray:
-    """Keys of which two sets with a Jaccard similarity of at least 0.9 share one.
+def tile_keys(shingles: np.ndarray, percent: int = 90) -> np.ndarray:
+    """Keys of which two sets with a Jaccard similarity of at least ``percent`` share one.
 
-    Such sets differ in at most a ninth of the smaller one's size. In each size
-    band, shingles are dealt into more parts than that by their hash, so that
-    some parts are equal. A key is a band, a part and the part's content. Parts
-    with few shingles say little; a set leaves them out when it has fewer of
-    them than there must be equal parts, and so does its partner. A set also
-    joins the band below if a similar set there can be smaller than it.
+    The size of the smaller set bounds in how many shingles such sets differ. In
+    each size band, shingles are dealt into more parts than that by their hash,
+    so that some parts are equal. A key is a band, a part and the part's
+    content. Parts with few shingles say little, so each set leaves out its
+    smallest parts, one fewer than there must be equal ones: the largest equal
+    part is then left in both sets. A set also joins the band below if a similar
+    set there can be smaller than it.
     """
     size = len(shingles)
     if not size:
         return np.empty(0, np.int64)
-    edges = band_edges(1 << size.bit_length())
+    edges = band_edges(1 << size.bit_length(), percent)
     own = int(np.searchsorted(edges, size, side="right")) - 1
     keys = []
     for band in range(max(0, own - 1), own + 1):
         largest = edges[band + 1] - 1  # of the smaller set
-        if band < own and 9 * size > 10 * largest:
+        if band < own and percent * size > 100 * largest:
             continue
-        most_changes = largest // 9
+        most_changes = largest * (100 - percent) // percent
         parts = most_changes * 6 // 5 + 2 if most_changes else 1
         part = ((shingles >> HALF) % np.uint64(parts)).astype(np.int64)
-        count = np.bincount(part, minlength=parts)
-        content = np.zeros(parts, np.uint64)
+        content = np.arange(parts, dtype=np.uint64) * WORD_FACTOR + np.array([band + 1], np.uint64) * BAND_FACTOR
         np.add.at(content, part, mix(shingles))
-        thin = count * 3 * parts < size
-        kept = np.flatnonzero(~thin if thin.sum() < parts - most_changes else np.ones(parts, bool))
-        keys.append(mix(content[kept] + kept.astype(np.uint64) * WORD_FACTORS[0] + np.array([band + 1], np.uint64) * WORD_FACTORS[1]))
+        found = mix(content)
+        order = np.lexsort((found, np.bincount(part, minlength=parts)))
+        keys.append(found[order[-(most_changes + 1):]])
     return np.concatenate(keys).view(np.int64)

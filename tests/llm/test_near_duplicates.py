@@ -13,9 +13,9 @@ from moodledger.scratch import Scratch
 SCHEMA = "doc_id long, text string, row string, n int"
 
 
-def shingles(text):
+def shingles(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
 def smallest_reachable(nodes, edges):
@@ -30,9 +30,9 @@ def smallest_reachable(nodes, edges):
     return root
 
 
-def brute_force(rows):
-    sets = {i: shingles(text) for i, text, *_ in rows}
-    edges = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+def brute_force(rows, n=3, percent=90):
+    sets = {i: shingles(text, n) for i, text, *_ in rows}
+    edges = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     root = smallest_reachable(sets, edges)
     return sorted((i, len(sets[i]), root[i]) for i in sets)
 
@@ -64,17 +64,24 @@ def test_groups_match_a_brute_force_join(frame, monkeypatch, block):
     assert len({r.component_id for r in got}) < len(got) - 30
 
 
-def test_similar_sets_always_share_a_key():
+def test_longer_shingles_and_a_looser_link(frame):
+    rows = invented_rows()
+    got = near_duplicates(frame(rows, SCHEMA), shingle_words=5, percent=80).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, 5, 80)
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_always_share_a_key(percent):
     rng = np.random.default_rng(2)
     for size in [*range(1, 60), 100, 333, 1000, 5000]:
         whole = rng.integers(0, 1 << 63, size * 2, np.uint64)
-        changes = rng.integers(0, size // 9 + 1)
+        changes = rng.integers(0, size * (100 - percent) // percent + 1)
         added = rng.integers(0, changes + 1)
         a = np.unique(whole[:size])
         b = np.unique(np.concatenate([whole[changes - added : size], whole[size : size + added]]))
         shared = len(np.intersect1d(a, b))
-        if 100 * shared >= 90 * (len(a) + len(b) - shared):
-            assert set(tile_keys(a)) & set(tile_keys(b))
+        if 100 * shared >= percent * (len(a) + len(b) - shared):
+            assert set(tile_keys(a, percent)) & set(tile_keys(b, percent))
 
 
 def test_repeated_rows_and_missing_ids(frame):
