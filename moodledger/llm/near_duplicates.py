@@ -32,6 +32,9 @@ BLOCK_SHINGLES = 4_000_000
 BITS_PER_SHINGLE = 4
 MAX_BITS = 8192
 
+# At most this many tiles are broadcast (three numbers each, 24 MB in all).
+SMALL_TILES = 1_000_000
+
 SETS = "row long, doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>"
 
 
@@ -144,16 +147,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     identity = ["set_1", "set_2"]
     classes = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*identity).agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"),
-        F.min_by("keys", "doc_id").alias("keys"),
+        F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles")
     )
     classes = scratch.store(classes, "classes")
 
-    keyed = classes.select("first", F.explode("keys").alias("key"))
-    tiles = keyed.groupBy("key").agg(F.min("first").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    tiles = scratch.store(tiles, "tiles")
-    met = join_groups(keyed, tiles, ["key"], F.col("n") > HOT_SHARE * _total(tiles))
-    clusters = connected_components(met.select(F.col("first").alias("a"), F.col("hub").alias("b")), scratch, "clusters")
+    # Copies bring their keys along, which costs less than a shuffle that takes them out.
+    keyed = sets.where("doc_id IS NOT NULL").select("doc_id", F.explode("keys").alias("key"))
+    tiles = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    tiles = scratch.store(tiles.where("hub < last"), "tiles")
+    larger = tiles.where("n > 2").select("key", "hub", "n")
+    met = join_groups(keyed, larger, ["key"], F.col("n") > HOT_SHARE * _total(tiles), small_rows=SMALL_TILES)
+    edges = tiles.where("n = 2").select(F.col("hub").alias("a"), F.col("last").alias("b"))
+    edges = edges.unionByName(met.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
+    clusters = connected_components(edges, scratch, "clusters")
 
     members = scratch.store(
         clusters.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node"), "members"
