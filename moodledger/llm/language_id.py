@@ -3,7 +3,7 @@
 A text costs fewest bytes when it is compressed with a dictionary of its own
 language. Each language's dictionary is raw text from a bounded, hash-chosen
 sample of labelled documents; every whole text is then compressed once per
-language.
+language, in chunks, so that a dictionary helps with all parts of it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ DICTIONARY_BYTES = 48 << 10
 BYTES_PER_DOCUMENT = 1000
 SAMPLE_DOCUMENTS = 400
 
+# What is compressed at a time. A dictionary saves only so many bytes each time
+# it is used, so over larger chunks the languages would cost nearly the same.
+CHUNK_BYTES = 16 << 10
+
 # A verdict is too narrow when the second language costs less than this share
 # more. Below MIN_BYTES one byte weighs more than that, so short texts pass.
 MIN_MARGIN = 0.01
@@ -104,7 +108,8 @@ def verdict(text: bytes, compressors: list[tuple[str, zstandard.ZstdCompressor]]
     """Best language, its margin over the next, and whether to reject the text."""
     if not text or not compressors:
         return NO_LANGUAGE, 0.0, True
-    costs = [(len(c.compress(text)), i) for i, (_, c) in enumerate(compressors)]
+    chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES)]
+    costs = [(sum(len(c.compress(chunk)) for chunk in chunks), i) for i, (_, c) in enumerate(compressors)]
     best, second = sorted([*costs, *([(2 * costs[0][0], 1)] if len(costs) == 1 else [])])[:2]
     margin = 1 - best[0] / second[0]
     return compressors[best[1]][0], margin, len(text) >= MIN_BYTES and margin < MIN_MARGIN

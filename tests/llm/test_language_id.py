@@ -27,10 +27,19 @@ def test_texts_without_letters_and_rejection(frame):
     assert got.columns == ["doc_id", "text", "lang", "lang_pred", "score", "rejected"]
     rows = sorted(got.collect(), key=lambda r: r.doc_id)
     assert [r.lang_pred for r in rows] == ["und"] * 3 + ["de", "en", "en"]
-    assert [r.rejected for r in rows[:5]] == [True] * 3 + [False] * 2
+    assert [r.rejected for r in rows] == [True] * 3 + [False] * 3
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_clear_text_is_kept_at_any_length(spark, frame, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01/documents.parquet"))
+    known = sample_dictionaries(docs.where("doc_id % 2 = 0"))
+    english = " ".join(r.text for r in docs.where("doc_id % 2 = 1 AND lang = 'en' AND text IS NOT NULL").orderBy("doc_id").collect())
+    rows = [(i, english[:n], "l", "s") for i, n in enumerate((10_000, 600_000))] + [(2, english * 4, "l", "s")]
+    got = identify_languages(frame(rows, SCHEMA), known).collect()
+    assert [(r.lang_pred, r.rejected, r.score > 0.03) for r in got] == [("en", False, True)] * 3
+
+
 def test_no_labels_and_no_rows(frame):
     empty = frame([], SCHEMA)
     assert sample_dictionaries(empty) == []
