@@ -2,7 +2,7 @@
 
 Every element gets a density: its characters per tag, raised when few of them
 are links. The element whose children have the largest sum of densities holds
-the article. Elements that name themselves as menus, notices, adverts, comments
+the article or a part of it; the rest lies beside it. Elements that name themselves as menus, notices, adverts, comments
 and the like are taken out first.
 """
 
@@ -47,6 +47,13 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 SCOPES = set("html body article section main div table ul ol dl td th blockquote".split())
 ARTICLES = {"article", "main"}
 
+# Elements that show by themselves, or by headings in them, that article text lies there; others need PROSE_CHARS.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | set(
+    "p blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption section".split()
+)
+PROSE_CHARS = 80
+
 
 class Page:
     """The elements of a page in document order, as parallel lists, and its pieces of text."""
@@ -124,8 +131,8 @@ def named_otherwise(attributes: str) -> bool:
     return False
 
 
-def densities(page: Page) -> tuple[list[float], list[float]]:
-    """Composite text density of each element, and the sum over its children."""
+def densities(page: Page) -> tuple[list[float], list[int], list[int], list[int]]:
+    """Sum of composite text density over each element's children; its characters, those in links, and its links."""
     n = len(page.tag)
     chars, tags, link_chars, link_tags = ([0] * n for _ in range(4))
     for i, text in page.pieces:
@@ -140,44 +147,67 @@ def densities(page: Page) -> tuple[list[float], list[float]]:
             tags[above] += tags[i] + 1
             link_chars[above] += link_chars[i]
             link_tags[above] += link_tags[i]
-    density, sums = [0.0] * n, [0.0] * n
+    sums = [0.0] * n
     for i in range(n - 1, -1, -1):
         if page.dropped[i] or not chars[i]:
             continue
         plain, links, t, link_t = (max(1, x) for x in (chars[i] - link_chars[i], link_chars[i], tags[i], link_tags[i]))
         base = log(chars[i] / plain * links + link_chars[0] / chars[0] * chars[i] + e)
-        density[i] = chars[i] / t * max(0.0, log(chars[i] / links * t / link_t) / log(base))
         if page.parent[i] >= 0:
-            sums[page.parent[i]] += density[i]
-    return density, sums
+            sums[page.parent[i]] += chars[i] / t * max(0.0, log(chars[i] / links * t / link_t) / log(base))
+    return sums, chars, link_chars, link_tags
 
 
 def main_text(source: str | None) -> str:
     """The article of a page as plain text; empty if there is none.
 
     If the densest element lies in an article element, all of that is taken.
-    Otherwise so are the elements beside it and its ancestors that are at least
-    as dense as the sparsest ancestor, and first-level headings.
+    Otherwise so is the outermost element that has article text beside the
+    densest one, without blocks of links and short labels above the title.
     """
     page = Page(source or "")
-    density, sums = densities(page)
+    sums, chars, link_chars, link_tags = densities(page)
     best = max(range(len(sums)), key=sums.__getitem__)
     path = [best]
     while path[-1] and page.tag[path[-1]] not in ARTICLES:
         path.append(page.parent[path[-1]])
     top, dropped = path[-1], page.dropped
     if not top:
-        threshold = min((density[i] for i in path[:-1]), default=0)
-        above = set(path[1:])
-        for i in range(1, len(page.tag)):
-            beside = page.parent[i] in above and i not in path
-            dropped[i] = dropped[i] or dropped[page.parent[i]] or (beside and density[i] < threshold and page.tag[i] != "h1")
+        top = container(page, path, chars, link_chars, link_tags)
     inside = [i == top for i in range(len(page.tag))]
     for i in range(top + 1, len(page.tag)):
         inside[i] = inside[page.parent[i]] and not dropped[i]
     return " ".join("".join(text for i, text in page.pieces if inside[i]).split())
 
 
+def container(page: Page, path: list[int], chars: list[int], link_chars: list[int], link_tags: list[int]) -> int:
+    """The outermost element of ``path`` with article text beside the path; drops what isn't article beside it."""
+    above, on_path = set(path[1:]), set(path)
+    headed = [tag in HEADINGS for tag in page.tag]
+    for i in range(len(headed) - 1, 0, -1):
+        headed[page.parent[i]] |= headed[i] and not page.dropped[i]
+    holders = {i for i, text in page.pieces if i in above and text.strip()}
+    labels = []
+    for i in range(1, len(page.tag)):
+        if page.parent[i] not in above or i in on_path or page.dropped[i] or not chars[i]:
+            continue
+        tag = page.tag[i]
+        if tag in INLINE:
+            if tag != "a":
+                holders.add(page.parent[i])
+        elif tag not in HEADINGS and 2 * link_chars[i] > chars[i] and (tag != "p" or link_tags[i] > 1):
+            page.dropped[i] = True
+        elif tag in TEXT_BLOCKS or headed[i] or chars[i] >= PROSE_CHARS:
+            holders.add(page.parent[i])
+        else:
+            labels.append(i)
+    top = next((i for i in reversed(path) if i in holders), path[0])
+    title = next((i for i, tag in enumerate(page.tag) if tag == "h1" and i > top and not page.dropped[i]), 0)
+    for i in labels:
+        page.dropped[i] = i < title
+    return top
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of the whole ``html``, and ``n_chars``, its length, to every row of ``pages``.
 

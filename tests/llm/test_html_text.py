@@ -24,6 +24,20 @@ def test_pages(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div><p>{0}</p><div>" + "<p>{0}</p>" * 10 + "</div></div>",
+    "<div id=page><h1>Title</h1><p>Short lead.</p><div><h2><a href='#a'>First</a></h2><p>{0}</p><p>{0}</p><p>{0}</p></div>"
+    "<h2>Second</h2><div><p>Brief.</p><p>So is this.</p></div><div><h2>Third</h2><ul><li>one</li></ul><p>{0}</p></div>"
+    "<p><a href=r>Full report</a></p></div>",
+    "<table><tr><th>Year<th>Event</tr><tr><td>1900<td>{0}</tr><tr><td>1901<td>None</tr></table>",
+    "<div>Opening words.<div><p>{0}</p><p>{0}</p></div><div>Last words.</div></div>",
+])
+def test_articles_without_article_element_come_out_whole(page):
+    page = page.format(LONG)
+    links = "<div><a href=a>More</a> <a href=b>Links</a></div>"
+    assert main_text(f"<body><div>Site</div>{links}{page}{links}</body>") == main_text(f"<article>{page}</article>")
+
+
 def test_articles_of_invented_pages_come_out_whole(spark, data_root):
     rows = page_text_report(spark, os.path.join(data_root, "sf0.001")).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(data_root, "sf0.001/pages.parquet")).collect()}
