@@ -3,7 +3,7 @@
 Every element gets a density: its characters per tag, raised when few of them
 are links. The element whose children have the largest sum of densities holds
 the article or a part of it; the rest lies beside it. Elements that name themselves as menus, notices, adverts, comments
-and the like are taken out first.
+and the like are taken out first, unless the article lies in them.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ INLINE = set(
     " strike strong sub sup time tt u var wbr img".split()
 )
 
-# Elements that never hold the article, and words in class, id or role that say the same.
+# Elements that never hold the article, and words that say the same if a name in class, id or role has no others.
 NOT_CONTENT = RAW | set(
     "head nav header footer aside form template svg math canvas object audio video select button fieldset dialog menu".split()
 )
@@ -59,7 +59,7 @@ class Page:
     """The elements of a page in document order, as parallel lists, and its pieces of text."""
 
     def __init__(self, source: str):
-        self.tag, self.parent, self.dropped = ["body"], [-1], [False]
+        self.tag, self.parent, self.dropped, self.named = ["body"], [-1], [False], [False]
         self.pieces: list[tuple[int, str]] = []  # element and text
         self.open = [0]
         at = 0
@@ -78,6 +78,7 @@ class Page:
                     at = close.end() if close else len(source)
                     self._end(name)
         self._text(source[at:])
+        self._drop_named()
 
     def _text(self, text: str) -> None:
         if text:
@@ -93,7 +94,9 @@ class Page:
             return
         self.tag.append(name)
         self.parent.append(self.open[-1])
-        self.dropped.append(self.dropped[self.open[-1]] or name in NOT_CONTENT or (bool(attributes) and named_otherwise(attributes)))
+        hidden, named = marks(attributes) if attributes else (False, False)
+        self.dropped.append(self.dropped[self.open[-1]] or name in NOT_CONTENT or hidden)
+        self.named.append(named)
         self.open.append(len(self.tag) - 1)
 
     def _close(self, names: set[str]) -> None:
@@ -117,18 +120,50 @@ class Page:
                 return
 
 
-def named_otherwise(attributes: str) -> bool:
-    """Whether an element's attributes say that it is hidden or not part of an article."""
+    def _drop_named(self) -> None:
+        """Drop what is named as something else than the article, unless it is or holds the article.
+
+        That is an article element outside of others, or an element around the
+        first one; on pages without any, an element with most of the text.
+        """
+        if not any(self.named):
+            return
+        n = len(self.tag)
+        kept, in_article, first = [False] * n, [False] * n, {}
+        for i in range(1, n):
+            above = self.parent[i]
+            in_article[i] = in_article[above] or self.tag[above] == "article"
+            if self.tag[i] in ARTICLES and not self.dropped[i]:
+                kept[i] = not in_article[i]
+                first.setdefault(self.tag[i], i)
+        for i in first.values():
+            while i > 0:
+                kept[i] = True
+                i = self.parent[i]
+        if not first:
+            chars = [0] * n
+            for i, text in self.pieces:
+                chars[i] += 0 if self.dropped[i] else len(text.strip())
+            for i in range(n - 1, 0, -1):
+                chars[self.parent[i]] += chars[i]
+            kept = [2 * c > chars[0] for c in chars]
+        for i in range(1, n):
+            self.dropped[i] = self.dropped[i] or self.dropped[self.parent[i]] or (self.named[i] and not kept[i])
+
+
+def marks(attributes: str) -> tuple[bool, bool]:
+    """Whether an element's attributes say that it is hidden, and whether they name it as no part of an article."""
+    named = False
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, named
         if name == "style":
             if "display:none" in value.replace(" ", ""):
-                return True
-        elif not NOT_CONTENT_WORDS.isdisjoint(WORD.findall(value)):
-            return True
-    return False
+                return True, named
+        else:
+            named = named or any((words := WORD.findall(v)) and NOT_CONTENT_WORDS.issuperset(words) for v in value.split())
+    return False, named
 
 
 def densities(page: Page) -> tuple[list[float], list[int], list[int], list[int]]:

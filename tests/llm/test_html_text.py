@@ -38,6 +38,17 @@ def test_articles_without_article_element_come_out_whole(page):
     assert main_text(f"<body><div>Site</div>{links}{page}{links}</body>") == main_text(f"<article>{page}</article>")
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='site has-sidebar'><article>{0}</article></div>",
+    "<main class=no-comments><p>{0}</p></main>",
+    "<article class='post category-social'>{0}</article>",
+    "<div class=sidebar><article class=social>{0}<div class=comments><article class=comment>No.</article></div></article></div>",
+    "<div id=widget><p>{0}</p><p class='cookie-notice'>No.</p><div class='ad-300'>No.</div></div>",
+])
+def test_names_do_not_drop_the_article(page):
+    assert main_text(page.format(LONG) + "<div class='comments'>No.</div>") == LONG.strip()
+
+
 def test_articles_of_invented_pages_come_out_whole(spark, data_root):
     rows = page_text_report(spark, os.path.join(data_root, "sf0.001")).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(data_root, "sf0.001/pages.parquet")).collect()}
