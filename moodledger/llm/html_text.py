@@ -21,7 +21,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
     re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
+# One attribute with its value, so that a search goes on behind the value.
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe xmp".split())
@@ -161,7 +162,7 @@ def marks(attributes: str) -> tuple[bool, bool]:
         if name == "style":
             if "display:none" in value.replace(" ", ""):
                 return True, named
-        else:
+        elif name in ("class", "id", "role"):
             named = named or any((words := WORD.findall(v)) and NOT_CONTENT_WORDS.issuperset(words) for v in value.split())
     return False, named
 

@@ -49,6 +49,22 @@ def test_names_do_not_drop_the_article(page):
     assert main_text(page.format(LONG) + "<div class='comments'>No.</div>") == LONG.strip()
 
 
+@pytest.mark.parametrize("attributes, shown", [
+    ("href='/hidden-gems'", True),
+    ('title="The hidden city"', True),
+    ("data-hidden=false", True),
+    ("data-class='ad' title='a class=ad b'", True),
+    ("aria-hidden=false", True),
+    ("title=x hidden", False),
+    ("data-x='1'HIDDEN", False),
+    ("title = 'x' aria-hidden = 'true'", False),
+    ("id=x style='color: red; display: none'", False),
+    ("data-x class='wide ad'", False),
+])
+def test_only_whole_attributes_hide_an_element(attributes, shown):
+    assert main_text(f"<article>One <a {attributes}>two</a></article>") == ("One two" if shown else "One")
+
+
 def test_articles_of_invented_pages_come_out_whole(spark, data_root):
     rows = page_text_report(spark, os.path.join(data_root, "sf0.001")).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(data_root, "sf0.001/pages.parquet")).collect()}
