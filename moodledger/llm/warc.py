@@ -68,8 +68,8 @@ def write_archives(pages: DataFrame, folder: str, scratch: Scratch, min_revisit_
     groups = scratch.store(groups, "payload-groups")
     rows = pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("digest"))
     revisits = join_groups(digests, groups, ["digest"], F.col("n") > HOT_SHARE * total).where("page_id < holder")
-    revisits = scratch.store(revisits.select("page_id", "holder").distinct(), "revisits")
-    rows = rows.join(revisits, "page_id", "left")
+    revisits = scratch.store(revisits.select("page_id", "digest", "holder").distinct(), "revisits")
+    rows = rows.join(revisits, ["page_id", "digest"], "left")
 
     revisit = F.col("holder").isNotNull()
     http = F.concat(

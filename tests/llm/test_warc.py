@@ -46,6 +46,15 @@ def test_repeated_rows_and_missing_ids(frame):
     assert archive_round_trip(frame([], SCHEMA)).collect() == []
 
 
+def test_rows_that_share_an_id_keep_their_own_payloads(spark, frame):
+    pages = [(1, "a"), (1, "b"), (2, "b"), (3, "c"), (3, "d"), (4, "c"), (5, "d")]
+    scratch = Scratch(spark, "warc-test")
+    write_archives(frame([(i, None, text, "d", 1) for i, text in pages], SCHEMA), scratch.path("archives"), scratch)
+    got = [(r.page_id, r.payload, r.refers_to) for r in read_archives(spark, scratch.path("archives")).collect()]
+    want = [(1, "a", None), (1, None, 2), (2, "b", None), (3, None, 4), (3, None, 5), (4, "c", None), (5, "d", None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_only_the_chain_from_the_start_counts():
     positions, successors = np.array([0, 4, 10, 12, 20]), np.array([10, 9, 20, 20, 30])
     assert reachable(positions, successors, 30).tolist() == [True, False, True, False, True]
