@@ -329,14 +329,17 @@ def archetype_names(profiles: DataFrame) -> DataFrame:
     return profiles.select("cluster", name.alias("archetype"))
 
 
-def save_clustering(points: DataFrame, assigned: DataFrame, scaling: dict, best_k: int, scores: dict, path: str) -> None:
-    """Persist centroids (in scaled space), scaling statistics, best k and all scores.
+def save_clustering(
+    points: DataFrame, assigned: DataFrame, scaling: dict, best_k: int, scores: dict, path: str, names: DataFrame | None = None
+) -> None:
+    """Persist centroids (in scaled space), scaling statistics, best k, all scores and the clusters' names.
 
     ``position`` orders the features as they are in the centroids.
     """
     spark = points.sparkSession
     cols = [c for c in points.columns if c != "account"]
     centroids = assigned.groupBy("cluster").agg(F.array(*[F.avg(c) for c in cols]).alias("centroid"))
+    centroids = centroids.join(F.broadcast(names), "cluster", "left") if names is not None else centroids.withColumn("archetype", F.lit(None).cast("string"))
     centroids.write.mode("overwrite").parquet(os.path.join(path, "centroids"))
     spark.createDataFrame([(cols.index(c), c, m, s) for c, (m, s) in scaling.items()], "position int, feature string, mean double, std double").write.mode(
         "overwrite").parquet(os.path.join(path, "scaling"))
@@ -350,7 +353,7 @@ def load_clustering(spark, path: str) -> dict[str, DataFrame]:
 
 
 def assign_saved(accounts: DataFrame, saved: dict[str, DataFrame]) -> DataFrame:
-    """Scale accounts with saved statistics and assign each to its nearest saved centroid."""
+    """Scale accounts with saved statistics; add the nearest saved centroid's ``cluster`` and ``archetype``."""
     scaling = {r["feature"]: (r["mean"], r["std"]) for r in saved["scaling"].orderBy("position").collect()}
     features = list(scaling)
     scaled = accounts.select("account", *[
@@ -360,4 +363,5 @@ def assign_saved(accounts: DataFrame, saved: dict[str, DataFrame]) -> DataFrame:
     rows = sorted(saved["centroids"].collect(), key=lambda r: r["cluster"])
     ids = [r["cluster"] for r in rows]
     nearest = _nearest(features, [list(r["centroid"]) for r in rows])
-    return scaled.withColumn("cluster", F.array(*[F.lit(i) for i in ids])[nearest])
+    names = F.array(*[F.lit(r["archetype"]).cast("string") for r in rows])
+    return scaled.withColumns({"cluster": F.array(*[F.lit(i) for i in ids])[nearest], "archetype": names[nearest]})

@@ -40,8 +40,16 @@ def _by_account() -> Window:
     return Window.partitionBy("account").orderBy("date")
 
 
+# Segment labels on fills, and the account-day column that holds the most frequent one.
+LABEL_BUCKETS = {"leverage_group": "leverage_bucket", "freq_group": "frequency_bucket", "consistency_group": "consistency_bucket"}
+
+
 def daily_measures(rows: DataFrame) -> DataFrame:
-    """The account-day aggregates of enriched fills (one ``groupBy``; side compared upper-cased)."""
+    """The account-day aggregates of enriched fills (one ``groupBy``; side compared upper-cased).
+
+    Fills that carry segment labels give their days the most frequent ones.
+    """
+    labels = LABEL_BUCKETS if set(LABEL_BUCKETS) <= set(rows.columns) else {}
     win = F.col("win_num") if "win_num" in rows.columns else F.coalesce(F.col("win").cast("int"), F.lit(0))
     return rows.groupBy("account", "date").agg(
         F.count("trade_id").alias("trades_count"),
@@ -57,6 +65,7 @@ def daily_measures(rows: DataFrame) -> DataFrame:
         F.avg("value").alias("fear_greed_value"),
         F.count_if(F.upper("side") == "BUY").alias("buy_count"),
         F.coalesce(F.mode("classification", True), F.lit("Unknown")).alias("market_regime"),
+        *[F.coalesce(F.mode(c, True), F.lit("Unknown")).alias(bucket) for c, bucket in labels.items()],
         # Partials from which the per-account segment statistics roll up.
         *stat_partials(),
     ).withColumns({
@@ -142,13 +151,14 @@ def account_stats_from_days(days: DataFrame) -> DataFrame:
 def account_day_features(rows: DataFrame, segments: DataFrame | None = None, method: str = "exact") -> DataFrame:
     """One checkpointed row per account and active day, with the next-day target.
 
-    Without ``segments`` the account segments are computed from the same
+    Segment labels come from the fills if they carry them, or else from
+    ``segments``. Without either the account segments are computed from the same
     account-day aggregate, so the fills are read once.
     """
     days = checkpointed(daily_measures(rows))
-    if segments is None:
-        segments = segments_from_partials(days, method=method)
-    daily = checkpointed(with_next_day(with_account_buckets(days, segments)))
+    if "leverage_bucket" not in days.columns:
+        days = with_account_buckets(days, segments if segments is not None else segments_from_partials(days, method=method))
+    daily = checkpointed(with_next_day(days))
     return with_profitability_bucket(daily, method=method).select(*DAILY_COLUMNS)
 
 

@@ -8,24 +8,26 @@ result from them, instead of recomputing enrichment per result.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clustering, evaluation, features, metrics, profiling, reports
+from ..functions.numbers import exact_sum
+from ..operators import evaluation, features, metrics, profiling, reports
 from ..operators.classifier import fit_classifier, save_classifier, score, trained_classes
 from ..operators.cleaning import clean_enriched, filter_accounts
+from ..operators.clustering import PROFILE_FEATURES
 from ..operators.documents import metrics_document
 from ..operators.enrich import joined_fills, kept_fills
 from ..operators.joins import attach_segments
 from ..operators.ordering import number_rows
-from ..operators.preprocess import population_scaling, standardize
 from ..operators.segments import account_segments
 from ..scratch import Scratch
 from ..session import checkpointed
 from ..sources.files import read_enriched_csv, read_results, write_enriched, write_metrics, write_results
 from ..sources.tables import read_fear_greed, read_fill_exports, read_fills
-from .model import PREDICTION_COLUMNS
+from .model import PREDICTION_COLUMNS, cluster_days
 
 LATEST_COLUMNS = ["account", "date", "realized_pnl", "trades_count"]
 
@@ -101,8 +103,7 @@ def run_model(
         handoff = os.path.join(out_dir, "enriched")
         write_enriched(attach_segments(kept, segments), handoff)
         rows = clean_enriched(spark.read.parquet(handoff))
-    labels = rows.groupBy("account").agg(*[F.max(c).alias(c) for c in ("leverage_group", "freq_group", "consistency_group")])
-    daily = features.account_day_features(rows, labels)
+    daily = features.account_day_features(rows)
     lab = features.labelled(daily)
     train, test, cutoff = features.time_split(lab)
 
@@ -116,31 +117,55 @@ def run_model(
     card = evaluation.model_scorecard(preds, train.count(), test.count()).collect()[0]
     matrix = evaluation.confusion_rows(evaluation.confusion_matrix(preds, classes), classes)
 
-    accounts = checkpointed(features.account_features(lab))
-    scaling = population_scaling(accounts, features.ACCOUNT_FEATURES)
-    points = checkpointed(standardize(accounts, features.ACCOUNT_FEATURES, scaling))
-    best_k, scores, assigned, centers = clustering.choose_k(points, features.ACCOUNT_FEATURES, n_init=n_init, seed=seed)
-    if assigned is None:
-        assigned = clustering.renumber(clustering.refine(points, features.ACCOUNT_FEATURES, centers[best_k]))
-    clustering.save_clustering(points, assigned, scaling, best_k, scores, os.path.join(out_dir, "models", "clustering"))
-    members = accounts.join(assigned.select("account", "cluster"), "account")
-    profiles = clustering.cluster_profiles(members)
-    names = clustering.archetype_names(profiles)
-    accounts_out = members.join(F.broadcast(names), "cluster").select("account", *features.ACCOUNT_FEATURES, "cluster", "archetype")
-    profiles_out = profiles.select("cluster", *clustering.PROFILE_FEATURES).join(F.broadcast(names), "cluster")
+    groups = cluster_days(lab, n_init, seed)
+    groups.save(os.path.join(out_dir, "models", "clustering"))
+    profiles = groups.profiles.select("cluster", *PROFILE_FEATURES, "archetype")
 
     doc = metrics_document(
         spark, card["accuracy"], card["balanced_accuracy"], report, classes, matrix, card["train_rows"],
-        card["test_rows"], cutoff, best_k, scores,
+        card["test_rows"], cutoff, groups.best_k, groups.scores,
     )
     write_metrics(doc, out_dir)
     summary = _write_all({
-        "labelled": lab, "predictions": preds, "latest": latest, "accounts": accounts_out, "profiles": profiles_out,
+        "labelled": lab, "predictions": preds, "latest": latest, "accounts": groups.accounts, "profiles": profiles,
         "daily": daily,
     }, out_dir)
     return {"summary": summary, "metrics": spark.read.json(os.path.join(out_dir, "metrics")), "out_dir": out_dir}
 
 
+# Column whose sum shows that a saved result table arrived whole.
+CONTROL_COLUMNS = {
+    "labelled": "next_day_realized_pnl", "predictions": "next_day_realized_pnl", "latest": "realized_pnl",
+    "accounts": "avg_daily_pnl", "profiles": "avg_daily_pnl",
+}
+
+
+def saved_result_totals(spark: SparkSession, results_dir: str) -> DataFrame:
+    """Load every saved result and count it: ``result``, ``rows``, first and last date, and a ``control_total``.
+
+    The total of the metrics document is its accuracy. Every missing result is
+    named in one error.
+    """
+    loaded = read_results(spark, results_dir)
+    day = F.lit(None).cast("date")
+    totals = [
+        loaded[name].agg(
+            F.lit(name).alias("result"),
+            F.count(F.lit(1)).alias("rows"),
+            (F.min("date") if "date" in loaded[name].columns else day).alias("first_date"),
+            (F.max("date") if "date" in loaded[name].columns else day).alias("last_date"),
+            exact_sum(column).alias("control_total"),
+        )
+        for name, column in CONTROL_COLUMNS.items()
+    ]
+    metrics = reports.model_scorecard_from_metrics(loaded["metrics"])
+    totals.append(metrics.select(
+        F.lit("metrics").alias("result"), F.lit(1).cast("long").alias("rows"), day.alias("first_date"), day.alias("last_date"),
+        F.col("accuracy").cast("double").alias("control_total"),
+    ))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def dashboard_views(spark: SparkSession, results_dir: str, accounts: list[str] | None = None) -> dict[str, DataFrame]:
     """The model, clustering and exploration views over saved results, for a chosen account list.
 

@@ -7,6 +7,9 @@ it works on account-days or accounts, not fills.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,22 +146,39 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, silhouette double, chosen boolean")
 
 
-def cluster_accounts(spark: SparkSession, data_dir: str):
-    """``(accounts with cluster and archetype, profiles with archetype, best k, scores, centres)``."""
-    accounts, points = _account_points(spark, data_dir)
-    best, scores, assigned, centers = clustering.choose_k(points, ACCOUNT_FEATURES)
+class Clustering(NamedTuple):
+    """A clustering of accounts: members and profiles with archetypes, the chosen k, all scores, and how to save it."""
+
+    accounts: DataFrame
+    profiles: DataFrame
+    best_k: int
+    scores: dict[int, float]
+    save: Callable[[str], None]
+
+
+def cluster_days(labelled: DataFrame, n_init: int = 20, seed: int = 42) -> Clustering:
+    """Cluster accounts by their behaviour on labelled days, with k chosen by silhouette, and name the clusters."""
+    accounts = checkpointed(features.account_features(labelled))
+    scaling = preprocess.population_scaling(accounts, ACCOUNT_FEATURES)
+    points = checkpointed(preprocess.standardize(accounts, ACCOUNT_FEATURES, scaling))
+    best, scores, assigned, centers = clustering.choose_k(points, ACCOUNT_FEATURES, n_init=n_init, seed=seed)
     if assigned is None:
         assigned = clustering.renumber(clustering.refine(points, ACCOUNT_FEATURES, centers[best]))
     members = accounts.join(assigned.select("account", "cluster"), "account")
     profiles = clustering.cluster_profiles(members)
     names = clustering.archetype_names(profiles)
-    labelled_accounts = members.join(F.broadcast(names), "cluster").select("account", *ACCOUNT_FEATURES, "cluster", "archetype")
-    return labelled_accounts, profiles.join(F.broadcast(names), "cluster").orderBy("cluster"), best, scores, centers
+    return Clustering(
+        members.join(F.broadcast(names), "cluster").select("account", *ACCOUNT_FEATURES, "cluster", "archetype"),
+        profiles.join(F.broadcast(names), "cluster").orderBy("cluster"),
+        best,
+        scores,
+        lambda path: clustering.save_clustering(points, assigned, scaling, best, scores, path, names),
+    )
 
 
 def cluster_account_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts clustered with k chosen by silhouette, each cluster named by the archetype rules."""
-    return cluster_accounts(spark, data_dir)[0]
+    return cluster_days(labelled_panel(spark, data_dir)).accounts
 
 
 def sampled_silhouette(spark: SparkSession, data_dir: str, k: int = 3, sample_size: int = 1000) -> DataFrame:
