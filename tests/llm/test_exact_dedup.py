@@ -22,8 +22,9 @@ def test_groups_match_a_brute_force_grouping(frame):
     texts = [
         None, "", "a", "a ", " a", "a\t\n", "b  c", "b c", "b c", long, long, long + "x", long[:-1],
         "p" * 32, "p" * 32, "p" * 33, "p" * 256, "p" * 256, "p" * 288, "p" * 288, "p" * 289, "b\nc", None,
+        "p" * 2304, "p" * 2304, "p" * 2305, "p" * 256 + "q", "p" * 256 + "q",
     ]
-    rows = [(i * 7 % 23, t, "r", 1) for i, t in enumerate(texts)]
+    rows = [(i * 7 % 29, t, "r", 1) for i, t in enumerate(texts)]
     got = exact_duplicates(frame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, got)) == brute_force(rows)
 
