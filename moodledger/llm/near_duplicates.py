@@ -2,12 +2,13 @@
 
 Documents with equal shingle sets are one candidate. The rest meet in tiles, by
 size band and an equal part of their shingles. Documents that tiles connect are
-compared in blocks: hashed bitmaps bound the overlap from above, and what
+compared in tiers of sizes and blocks: hashed bitmaps bound the overlap from above, and what
 remains possible is settled by intersecting the sorted shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ MAX_BITS = 8192
 # At most this many tiles are broadcast (three numbers each, 24 MB in all).
 SMALL_TILES = 1_000_000
 
+PLACES = "array<struct<cluster: bigint, tier: bigint, block: bigint, blocks: bigint>>"
 SETS = "row long, doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>"
 
 
@@ -104,31 +106,52 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
 
 
 def link_within_clusters(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between the documents of each cluster, from ``cluster``, ``block``, ``blocks``, ``doc_id`` and ``text``.
+    """Links (``a``, ``b``) between documents that meet, from ``doc_id``, ``text`` and ``places``.
 
-    A large cluster is cut into blocks, and each two of its blocks are compared
-    by a task of their own.
+    A place has a ``cluster``, a ``tier`` of sizes, and one of its ``blocks``. Each
+    two blocks of a tier are compared by a task of their own.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py(), shingle_words).tobytes() for text in batch.column(4)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary())], [*batch.schema.names[:4], "shingles"])
+            found = [shingle_set(text.as_py(), shingle_words).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), batch.column(2)], ["doc_id", "shingles", "places"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
         return pd.DataFrame(spanning_links(rows.doc_id.to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
-    sets = members.select("cluster", "block", "blocks", "doc_id", "text").mapInArrow(
-        hashed, "cluster long, block long, blocks long, doc_id long, shingles binary"
-    )
+    sets = members.select("doc_id", "text", "places").mapInArrow(hashed, f"doc_id long, shingles binary, places {PLACES}")
+    placed = sets.select("doc_id", "shingles", F.inline("places"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    met = sets.select("cluster", "block", "doc_id", "shingles", other)
     return (
-        met.select("cluster", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "shingles")
-        .groupBy("cluster", "x", "y").applyInPandas(compare, "a long, b long")
+        placed.select("*", other)
+        .select("cluster", "tier", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "shingles")
+        .groupBy("cluster", "tier", "x", "y").applyInPandas(compare, "a long, b long")
     )
 
 
+def meeting_places(members: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """Where the documents of each cluster are compared: ``doc_id`` and ``places``.
+
+    Similar sets differ little in size. The documents of a cluster that is too
+    large for one task are dealt into tiers of sizes, each into its own and the
+    next one, so that similar ones share a tier. Large tiers are cut into blocks.
+    """
+    hot = F.col("n") > HOT_SHARE * members.count()
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("n"))
+    members = join_groups(members, scratch.store(sizes, "sizes"), ["component"], hot)
+    # Slightly wider than the largest ratio, so that rounding can't put similar sizes two tiers apart.
+    ratio = math.log(100 / min(percent, 99)) * 1.000001
+    tier = F.floor(F.log("n_shingles") / ratio)
+    tiers = F.when(F.col("total") > BLOCK_SHINGLES, F.array(tier, tier + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    members = scratch.store(members.select("component", "node", "n_shingles", F.explode(tiers).alias("tier")), "tiers")
+    blocks = members.groupBy("component", "tier").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("n"))
+    placed = join_groups(members, scratch.store(blocks, "blocks"), ["component", "tier"], hot)
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+    place = F.struct(F.col("component").alias("cluster"), "tier", block, "blocks")
+    return placed.groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(place).alias("places"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = LINK_PERCENT) -> DataFrame:
     """Group documents that chains of near-equal texts connect.
 
@@ -164,13 +187,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     members = scratch.store(
         clusters.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node"), "members"
     )
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("n"))
-    blocks = scratch.store(blocks, "blocks")
-    members = join_groups(members, blocks, ["component"], F.col("n") > HOT_SHARE * members.count()).select(
-        F.col("component").alias("cluster"), F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), "blocks",
-        F.col("node").alias("doc_id"),
-    )
-    members = scratch.store(members, "placed")
+    members = scratch.store(meeting_places(members, scratch, percent), "placed")
     few = members.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(members) if few else members, "doc_id")
     groups = connected_components(link_within_clusters(texts, shingle_words, percent), scratch, "groups")
