@@ -9,32 +9,34 @@ language, in chunks, so that a dictionary helps with all parts of it.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Raw text per language, and the most that one document gives to it. About
-# SAMPLE_DOCUMENTS documents of each language are looked at.
-DICTIONARY_BYTES = 48 << 10
-BYTES_PER_DOCUMENT = 1000
+# A dictionary is made of pieces from anywhere in about SAMPLE_DOCUMENTS labelled documents of its language.
 SAMPLE_DOCUMENTS = 400
+PIECES = 50
+PIECE_CHARS = 1000
 
 # What is compressed at a time. A dictionary saves only so many bytes each time
 # it is used, so over larger chunks the languages would cost nearly the same.
 CHUNK_BYTES = 16 << 10
 
-# A verdict is too narrow when the second language costs less than this share
-# more. Below MIN_BYTES one byte weighs more than that, so short texts pass.
+# A verdict is too narrow when the second language doesn't cost this share more,
+# give or take some bytes, which is what single matches make of chance.
 MIN_MARGIN = 0.01
-MIN_BYTES = 400
+CHANCE_BYTES = 4
 
 NO_LANGUAGE = "und"
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Numerals such as ½ and Ⅷ are word characters, but no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+NOT_LETTERS = re.compile(rf"[\W_{NUMERALS}]+")
 
 
 def letters(text: str | None) -> bytes:
@@ -52,15 +54,14 @@ def sample_dictionaries(labelled: DataFrame) -> list[tuple[str, bytes]]:
     # A text's hash decides whether it is looked at, so the sample doesn't depend on partitions.
     unit = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_DOCUMENTS / n)))
-    rows = (
-        labelled.where(unit < share[F.col("lang")])
-        .select("lang", F.substring("text", 1, BYTES_PER_DOCUMENT).alias("text"), unit.alias("unit"))
-        .collect()
-    )
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)), F.lit(PIECE_CHARS))
+    pieces = labelled.where(unit < share[F.col("lang")]).select("lang", "text", F.explode(starts).alias("at"))
+    pieces = pieces.select("lang", F.substring("text", F.col("at"), F.lit(PIECE_CHARS)).alias("text"), F.xxhash64("text", "at").alias("order"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    rows = pieces.withColumn("place", first).where(F.col("place") <= PIECES).collect()
     found: dict[str, bytes] = dict.fromkeys(sorted(counts, key=lambda lang: (-counts[lang], lang)), b"")
-    for row in sorted(rows, key=lambda r: (r.unit, r.text)):
-        if len(found[row.lang]) < DICTIONARY_BYTES:
-            found[row.lang] += letters(row.text)
+    for row in sorted(rows, key=lambda r: r.place):
+        found[row.lang] += letters(row.text)
     return [(lang, text) for lang, text in found.items() if len(text) >= 8]
 
 
@@ -82,8 +83,9 @@ def identify_languages(docs: DataFrame, dictionaries: list[tuple[str, bytes]]) -
     a tie, the one that comes first. ``score`` is the share of bytes saved over
     the second-best, from 0 to 1. Text that is NULL or has no letter gets
     ``und`` and score 0, as does everything if there are no dictionaries.
-    ``rejected`` marks those and longer texts with a narrow margin. Input columns
-    with one of the three names are replaced. An empty table stays empty.
+    ``rejected`` marks those and texts with a narrow margin. Input columns with
+    one of the three names are replaced. Repeated rows get the same verdict. An
+    empty table stays empty.
     """
     known = docs.sparkSession.sparkContext.broadcast(dictionaries)  # DICTIONARY_BYTES for each language
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "rejected")]
@@ -111,8 +113,8 @@ def verdict(text: bytes, compressors: list[tuple[str, zstandard.ZstdCompressor]]
     chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text), CHUNK_BYTES)]
     costs = [(sum(len(c.compress(chunk)) for chunk in chunks), i) for i, (_, c) in enumerate(compressors)]
     best, second = sorted([*costs, *([(2 * costs[0][0], 1)] if len(costs) == 1 else [])])[:2]
-    margin = 1 - best[0] / second[0]
-    return compressors[best[1]][0], margin, len(text) >= MIN_BYTES and margin < MIN_MARGIN
+    narrow = second[0] - best[0] + CHANCE_BYTES < MIN_MARGIN * second[0]
+    return compressors[best[1]][0], 1 - best[0] / second[0], narrow
 
 
 def held_out(doc_id: Column) -> Column:

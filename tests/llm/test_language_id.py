@@ -22,7 +22,7 @@ def test_texts_without_letters_and_rejection(frame):
     train = [(i, t * 20, lang, "s") for i in range(20) for t, lang in ((english, "en"), (german, "de"))]
     known = sample_dictionaries(frame([*train, (99, None, "fr", "s"), (98, "x", None, "s")], SCHEMA))
     assert [lang for lang, _ in known] == ["de", "en"]
-    texts = [None, "", "12 - 34!", "DER HUND und die Katze", "the dog of this house", english * 5000]
+    texts = [None, "", "12 - 34! ½ ② Ⅷ ²", "DER HUND und die Katze", "the dog of this house", english * 5000]
     got = identify_languages(frame([(i, t, "l", "s") for i, t in enumerate(texts)], SCHEMA), known)
     assert got.columns == ["doc_id", "text", "lang", "lang_pred", "score", "rejected"]
     rows = sorted(got.collect(), key=lambda r: r.doc_id)
@@ -45,3 +45,17 @@ def test_no_labels_and_no_rows(frame):
     assert sample_dictionaries(empty) == []
     assert identify_languages(empty, []).collect() == []
     assert [r.lang_pred for r in identify_languages(frame([(1, "text", "en", "s")], SCHEMA), []).collect()] == ["und"]
+
+
+def test_ties_go_to_the_more_frequent_language_and_repeated_rows_agree(frame):
+    text = "one text that two languages share " * 9
+    train = [(i, text, lang, "s") for i, lang in enumerate(["xx"] * 3 + ["aa"] * 2)]
+    known = sample_dictionaries(frame(train, SCHEMA))
+    rows = identify_languages(frame([(1, text[:90], "l", "s")] * 3, SCHEMA), known).collect()
+    assert len({tuple(r) for r in rows}) == 1 and len(rows) == 3
+
+
+def test_dictionaries_learn_from_all_parts_of_a_text(frame):
+    filler = "qq ww ee rr tt yy " * 300
+    known = dict(sample_dictionaries(frame([(1, filler + "the last words of it", "en", "s")], SCHEMA)))
+    assert b"the last words of it" in known["en"]
