@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 
@@ -65,6 +66,47 @@ def test_only_whole_attributes_hide_an_element(attributes, shown):
     assert main_text(f"<article>One <a {attributes}>two</a></article>") == ("One two" if shown else "One")
 
 
+BODY = "The council met on Monday and agreed on the new bridge, which opens next year after long delays. "
+ARTICLE = f"<h1>Bridge agreed</h1><p>{BODY}</p><p>Short.</p><p>{BODY}</p>"
+SHOWN = f"Bridge agreed {BODY}Short. {BODY}".strip()
+MENU = "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li><li><a href=3>Sport</a></li></ul>"
+
+
+# Made-up page layouts, each with the text that a reader would take for the article.
+@pytest.mark.parametrize("page, text", [
+    (f"<header>Daily</header><nav>{MENU}</nav><main>{ARTICLE}</main><footer>Imprint</footer>", SHOWN),
+    (f"<main>{MENU}{ARTICLE}</main>", SHOWN),
+    (f"<main><div>{MENU}</div><section>{ARTICLE}</section></main>", SHOWN),
+    (f"<article>{MENU}{ARTICLE}</article>", SHOWN),
+    (f"<article>{ARTICLE}<div><a href=1>One</a> | <a href=2>Two</a></div></article>", SHOWN),
+    (f"<div id=wrap><div>{MENU}</div><div class=text>{ARTICLE}</div><div>{MENU}</div></div>", SHOWN),
+    (f"<table><tr><td>{MENU}<td>{ARTICLE}</table>", SHOWN),
+    (f"<div><div>Daily News</div><div>4 May 2021</div>{ARTICLE}</div>", "4 May 2021 " + SHOWN),
+    (f"<div><div>Daily News</div><div><time>Monday</time></div>{ARTICLE}</div>", "Monday " + SHOWN),
+    (f"<article>{ARTICLE}<ul><li>See <a href=1>One</a></li><li>and <a href=2>Two</a></li></ul></article>", SHOWN + " See One and Two"),
+    (f"<article>{ARTICLE}<p>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", SHOWN + " As x=2 holds."),
+    (f"<div class='site-header'>Daily</div><div>{ARTICLE}</div><div class=site-footer><p>{BODY}</p></div>", SHOWN),
+    (f"<div class=entry-header><h1>Bridge agreed</h1></div><div><p>{BODY}</p><p>Short.</p><p>{BODY}</p></div>", SHOWN),
+])
+def test_layouts(page, text):
+    assert main_text(f"<html><body>{page}</body></html>") == text
+
+
+@pytest.mark.parametrize("name", [
+    "comment-list", "article-comments", "cookie-notice-wrapper", "ad-slot", "share-buttons", "main-menu", "related-posts",
+])
+def test_named_blocks_inside_an_article_go(name):
+    assert main_text(f"<article>{ARTICLE}<div class='{name}'><p>{BODY}</p></div></article>") == SHOWN
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<span></b>", "<span>", '<a x=">"', "<li>", "<div class=a>", "</p>", "<!", "<p '>"])
+def test_time_grows_with_length_alone(unit):
+    start = time.process_time()
+    main_text(unit * (1_000_000 // len(unit)))
+    main_text("<b><div>" + "<span>" * 50_000 + "</b>" * 50_000)
+    assert time.process_time() - start < 20  # takes about two seconds; hours if it grew with the square
+
+
 def test_articles_of_invented_pages_come_out_whole(spark, data_root):
     rows = page_text_report(spark, os.path.join(data_root, "sf0.001")).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(data_root, "sf0.001/pages.parquet")).collect()}
