@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # holds 1e13 of them; larger values are summed as doubles.
 EXACT_SUM_TYPE = "decimal(38,10)"
 EXACT_BELOW = 1e15
+# Holds values below EXACT_BELOW with 22 decimals.
+FINE_TYPE = "decimal(37,22)"
 
 # Space, tab and the line breaks, as removed around numbers.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -60,15 +62,33 @@ def whole_from_text(c: Column | str) -> Column:
     return F.coalesce(plain, scientific)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a double column (NULL if no values); order-independent apart from values of 1e15 and more."""
+def sum_parts(c: Column | str) -> list[Column]:
+    """Three aggregates of a double column that add up over groups: for ``sum_from_parts``.
+
+    They sum the first ten decimals and the digits after them exactly, and
+    values of ``EXACT_BELOW`` and more as doubles.
+    """
     c = _col(c).cast("double")
-    usual = F.abs(c) < EXACT_BELOW
-    exact = F.sum(F.when(usual, c).cast(EXACT_SUM_TYPE)).cast("double")
-    large = F.sum(F.when(~usual, c))
+    usual = F.when(F.abs(c) < EXACT_BELOW, c)
+    first = usual.cast(EXACT_SUM_TYPE)
+    rest = F.when(first.cast("double") != usual, usual.cast(FINE_TYPE) - first.cast(FINE_TYPE))
+    return [F.sum(first), F.sum(rest), F.sum(F.when(F.abs(c) >= EXACT_BELOW, c))]
+
+
+def sum_from_parts(first: Column, rest: Column, large: Column) -> Column:
+    """The double that is nearest to the sum of what ``sum_parts`` returns."""
+    fine = (first.try_cast(FINE_TYPE) + rest.try_cast(FINE_TYPE)).cast("double")
+    exact = F.when(rest.isNull(), first.cast("double")).otherwise(
+        F.coalesce(fine, first.cast("double") + rest.cast("double"))
+    )
     return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double column (NULL if no values); order-independent apart from values of 1e15 and more."""
+    return sum_from_parts(*sum_parts(c))
+
+
 def exact_avg(c: Column | str) -> Column:
     """Exact sum over the non-null count, as a double (NULL if no values)."""
     c = _col(c)

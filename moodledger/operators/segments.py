@@ -15,43 +15,78 @@ panels with very many accounts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import exact_avg, exact_sum
+from ..functions.numbers import sum_from_parts, sum_parts
 from ..functions.stats import quantiles
 from ..session import checkpointed
 
 STAT_COLUMNS = ["mean_leverage_proxy", "fills", "pnl_std"]
+LEVERAGE_PARTS = ["__lev_first", "__lev_rest", "__lev_large"]
+
+# PnL of a fill for exact squares: 1e10 of them fit into one sum.
+PNL_TYPE = "decimal(17,7)"
+PNL_BELOW = 1e7
 
 
 def stat_partials() -> list:
-    """Aggregates of fills from which the segment statistics roll up over any finer grouping."""
+    """Aggregates of fills from which the segment statistics roll up over any finer grouping.
+
+    The sum and the sum of squares of PnL are exact decimals. Values that
+    ``PNL_TYPE`` can't hold are counted, and the moments as doubles serve then.
+    """
+    pnl = F.col("closed_pnl")
+    held = F.when(F.abs(pnl) < PNL_BELOW, pnl).cast(PNL_TYPE)
     return [
         F.count(F.lit(1)).alias("__rows"),
-        exact_sum("leverage_proxy").alias("__lev_sum"),
+        *(part.alias(name) for part, name in zip(sum_parts("leverage_proxy"), LEVERAGE_PARTS)),
         F.count("leverage_proxy").alias("__lev_n"),
-        exact_sum("closed_pnl").alias("__pnl_sum"),
         F.count("closed_pnl").alias("__pnl_n"),
+        F.sum(held).alias("__pnl_sum"),
+        F.sum(held * held).alias("__pnl_squares"),
+        F.count_if(pnl.isNotNull() & ~F.coalesce(held.cast("double") == pnl, F.lit(False))).alias("__pnl_odd"),
+        F.avg("closed_pnl").alias("__pnl_mean"),
         (F.var_pop("closed_pnl") * F.count("closed_pnl")).alias("__pnl_m2"),
     ]
 
 
+def squared_deviations(n: Column, total: Column, squares: Column) -> Column:
+    """Sum of squared deviations from the mean, from exact sums; 0 if all values are equal.
+
+    Deviations are taken from the mean rounded to ``PNL_TYPE``, where decimals lose no digit.
+    """
+    center = F.try_divide(total.cast("double"), n.cast("double")).cast(PNL_TYPE)
+    off = total.cast("decimal(33,7)") - n.cast("decimal(15,0)") * center
+    around = (squares.try_cast("decimal(37,14)") - center * total.try_cast("decimal(19,7)")).try_cast("decimal(37,14)")
+    around = around - center * off.try_cast("decimal(12,7)")
+    return around.cast("double") - F.try_divide(off.cast("double") ** 2, n.cast("double"))
+
+
 def stats_from_partials(partials: DataFrame) -> DataFrame:
     """Per-account segment statistics rolled up from finer-grained partials.
 
-    Counts and exact sums add up; the sample spread of fill PnL merges the
-    groups' (count, sum, squared deviations) by the parallel variance formula,
-    so the fills need not be scanned again for it.
+    The finer grouping makes no difference to the result, so that accounts on
+    a median get the same label from account-days as from fills.
     """
-    s = F.sum("__pnl_sum").cast("double")
-    n = F.sum("__pnl_n")
-    within = F.sum("__pnl_m2")
-    between = F.sum(F.try_divide(F.col("__pnl_sum").cast("double") ** 2, F.col("__pnl_n").cast("double")))
-    m2 = F.greatest(within + between - F.try_divide(s * s, n.cast("double")), F.lit(0.0))
-    return partials.groupBy("account").agg(
+    mean, count = F.col("__pnl_mean"), F.col("__pnl_n").cast("double")
+    rolled = partials.groupBy("account").agg(
         F.sum("__rows").alias("fills"),
-        F.try_divide(F.sum("__lev_sum").cast("double"), F.sum("__lev_n").cast("double")).alias("mean_leverage_proxy"),
+        F.try_divide(
+            sum_from_parts(*map(F.sum, LEVERAGE_PARTS)), F.sum("__lev_n").cast("double")
+        ).alias("mean_leverage_proxy"),
+        F.sum("__pnl_n").alias("n"),
+        F.sum("__pnl_sum").alias("total"),
+        F.sum("__pnl_squares").alias("squares"),
+        F.sum("__pnl_odd").alias("odd"),
+        F.sum("__pnl_m2").alias("within"),
+        (F.sum(mean * mean * count) - F.try_divide(F.sum(mean * count) ** 2, F.sum(count))).alias("between"),
+    )
+    n = F.col("n")
+    exact = F.when(F.col("odd") == 0, squared_deviations(n, F.col("total"), F.col("squares")))
+    m2 = F.greatest(F.coalesce(exact, F.col("within") + F.col("between")), F.lit(0.0))
+    return rolled.select(
+        "account", "fills", "mean_leverage_proxy",
         F.when(n > 1, F.sqrt(F.try_divide(m2, (n - 1).cast("double")))).alias("pnl_std"),
     )
 
@@ -63,11 +98,7 @@ def segments_from_partials(partials: DataFrame, method: str = "exact") -> DataFr
 
 def account_stats(rows: DataFrame) -> DataFrame:
     """Per-account statistics behind the segments (partial aggregation per account)."""
-    return rows.groupBy("account").agg(
-        F.count(F.lit(1)).alias("fills"),
-        exact_avg("leverage_proxy").alias("mean_leverage_proxy"),
-        F.stddev_samp("closed_pnl").alias("pnl_std"),
-    )
+    return stats_from_partials(rows.groupBy("account").agg(*stat_partials()))
 
 
 def label_segments(stats: DataFrame, leverage_median, fills_median, std_median) -> DataFrame:

@@ -1,16 +1,17 @@
 """Values that are rare in practice but must not stop a job or change a result."""
 
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodledger.functions.numbers import exact_avg, exact_sum, number_from_text, whole_from_text
 from moodledger.functions.times import parse_fill_time
-from moodledger.operators import clustering, metrics
+from moodledger.operators import clustering, metrics, segments
 from moodledger.scratch import Scratch
 from moodledger.session import build_session
-from moodledger.sources.exports import EXCHANGE_COLUMNS, ingest
+from moodledger.sources.exports import EXCHANGE_COLUMNS, ingest, split_fields
 from moodledger.sources.versioned import publish, read_current
 
 
@@ -37,6 +38,34 @@ def test_sums_of_very_large_values(spark):
     assert math.isclose(metrics.avg_trade_size(rows).first()[1], 1e21)
 
 
+def test_sums_keep_every_digit(spark):
+    assert _values(spark, [0.123456789012345, 0.000000000000001, 1e-11], "double", exact_sum("v")) == [0.123456789022346]
+    assert _values(spark, [1e-11] * 3, "double", exact_sum("v")) == [3e-11]
+    assert _values(spark, [9e14, 1e-11, -9e14], "double", exact_sum("v")) == [1e-11]
+
+
+def test_spread_is_the_same_from_days_and_from_fills(spark):
+    """Constant PnL has no spread, and shifted PnL has the same one, however the fills are grouped."""
+    base = [0.1, -2.345678, 7.0, 7.0, 0.25]
+    values = {"constant": [1000000.1] * 3, "one": [5.0], "none": [None], "large": [1e9, 3e9], "fine": [1e-9, 3e-9]}
+    values |= {f"shifted {shift}": [round(x + shift, 6) for x in base] for shift in (0, 0.7, 1000.3, 1234567.8)}
+    rows = [(account, i % 3, x, 0.1 * i) for account, xs in values.items() for i, x in enumerate(xs)]
+    fills = spark.createDataFrame(rows, "account string, day int, closed_pnl double, leverage_proxy double")
+    direct = {r.account: r for r in segments.account_stats(fills).collect()}
+    by_day = segments.stats_from_partials(fills.groupBy("account", "day").agg(*segments.stat_partials()))
+    for r in by_day.collect():
+        if r.account not in ("large", "fine"):
+            assert r == direct[r.account]
+        xs = [x for x in values[r.account] if x is not None]
+        assert r.pnl_std == (pytest.approx(statistics.stdev(xs), rel=1e-9) if len(xs) > 1 else None)
+    assert direct["constant"].pnl_std == 0
+    assert len({direct[a].pnl_std for a in direct if a.startswith("shifted")}) == 1
+
+
+def test_quoted_export_fields_keep_unusual_line_breaks(spark):
+    assert _values(spark, ['"a\rb\u2028c\u0085",d,"","e""f"'], "string", split_fields(F.col("v"))) == [["a\rb\u2028c\u0085", "d", "", 'e"f']]
+
+
 def test_long_quoted_export_fields(spark):
     names = [name for name, _ in EXCHANGE_COLUMNS]
     good = ",".join(['"' + "x" * 100_000 + '""y"', *[""] * (len(names) - 1)])
