@@ -110,16 +110,33 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def starts(kind: str) -> Column:
-    """Where each match begins: after the matches and gaps before it."""
-    def advance(state: Column, i: Column) -> Column:
-        start = state["end"] + F.char_length(F.get(f"{kind}_gaps", i))
-        return F.struct(
-            (start + F.char_length(F.get(kind, i))).alias("end"), F.array_append(state["starts"], start).alias("starts")
-        )
+    """Where each match begins: after the matches and gaps before it.
+
+    An array is copied whenever something is appended, so the matches are
+    placed in about as many blocks as each holds, and then the blocks.
+    """
+    count = F.size(kind)
+    width = F.ceil(F.sqrt(count)).cast("int")
+
+    def state(end: Column, found: Column) -> Column:
+        return F.struct(end.alias("end"), found.alias("starts"))
+
+    def add_match(before: Column, i: Column) -> Column:
+        start = before["end"] + F.char_length(F.get(f"{kind}_gaps", i))
+        return state(start + F.char_length(F.get(kind, i)), F.array_append(before["starts"], start))
+
+    def block(first: Column) -> Column:
+        places = F.sequence(first, F.least(first + width, count) - 1)
+        return F.aggregate(places, state(F.lit(0), F.array().cast("array<int>")), add_match)
+
+    def add_block(before: Column, block: Column) -> Column:
+        moved = F.transform(block["starts"], lambda start: start + before["end"])
+        return state(before["end"] + block["end"], F.array_append(before["starts"], moved))
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
-    each = F.when(F.size(kind) > 0, F.sequence(F.lit(0), F.size(kind) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(each, nothing, advance, lambda state: state["starts"])
+    blocks = F.transform(F.sequence(F.lit(0), count - 1, width), block)
+    nothing = state(F.lit(0), F.array().cast("array<array<int>>"))
+    placed = F.flatten(F.aggregate(blocks, nothing, add_block, lambda last: last["starts"]))
+    return F.when(count > 0, placed).otherwise(F.array().cast("array<int>"))
 
 
 def spans(kind: Kind) -> Column:

@@ -9,6 +9,7 @@ archive reaches are records.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -25,13 +26,15 @@ from moodledger.scratch import Scratch
 # An archive is read by one task, so records go to a new file at about this size.
 ARCHIVE_BYTES = 16 << 20
 
+GZIP = b"\x1f\x8b"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PAGE_ID = "urn:x-page:"
 
 RECORD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
+# Field names in lower case, as they may come in any.
 FIELDS = {
-    "type": b"WARC-Type", "id": b"WARC-Record-ID", "refers": b"WARC-Refers-To", "uri": b"WARC-Target-URI",
-    "digest": b"WARC-Payload-Digest", "payload_length": b"X-Payload-Length",
+    "type": b"warc-type", "id": b"warc-record-id", "refers": b"warc-refers-to", "uri": b"warc-target-uri",
+    "digest": b"warc-payload-digest", "payload_length": b"x-payload-length",
 }
 RECORDS = (
     "archive string, position long, successor long, type string, id string, refers string, uri string, digest string,"
@@ -101,15 +104,17 @@ def write_archives(pages: DataFrame, folder: str, scratch: Scratch, min_revisit_
 def candidates(content: bytes) -> Iterator[tuple]:
     """Every place in an archive that looks like a record, with the offset where the next would begin."""
     for found in RECORD.finditer(content):
-        fields = dict(re.findall(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n", found[1]))
-        length = fields.get(b"Content-Length", b"")
+        fields = {name.lower(): value for name, value in re.findall(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n", found[1])}
+        length = fields.get(b"content-length", b"").strip()
         if not length.isdigit():
             continue
         end = found.end() + int(length)
         if content[end : end + 4] == b"\r\n\r\n":
             values = {key: fields[name].decode(errors="replace") if name in fields else None for key, name in FIELDS.items()}
             block = content[found.end() : end]
-            yield found.start(), end + 4, values, block[block.find(b"\r\n\r\n") + 4 :]
+            if fields.get(b"content-type", b"").lower().startswith(b"application/http"):
+                block = block.partition(b"\r\n\r\n")[2]
+            yield found.start(), end + 4, values, block
 
 
 def reachable(positions: np.ndarray, successors: np.ndarray, length: int) -> np.ndarray:
@@ -138,18 +143,22 @@ def page_number(name: str) -> Column:
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """All records of the uncompressed WARC files in ``folder``.
+    """All records of the WARC files in ``folder``, plain or compressed with gzip as a whole or by record.
 
     One row per record: ``page_id``, ``url``, ``record_type``, ``refers_to``
     (the ``page_id`` of the record that a revisit refers to), ``payload_bytes``
     and ``payload_digest`` of the full payload, and the stored ``payload`` if
-    ``payloads`` is true (NULL for revisits). A damaged archive raises an error.
+    ``payloads`` is true (NULL for revisits). The payload is what follows the
+    HTTP header, or the whole block of a record that isn't an HTTP message. A
+    damaged archive raises an error.
     """
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in RECORDS.split(", ")]
         for batch in batches:
             for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 content = content.as_py()
+                if content.startswith(GZIP):
+                    content = gzip.decompress(content)
                 rows = []
                 for position, successor, found, payload in candidates(content):
                     if found["type"] != "revisit":

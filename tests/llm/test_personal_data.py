@@ -56,6 +56,13 @@ def test_base_spans_match_plain_patterns(frame):
         assert [(s.kind, s.start, s.end) for s in r.personal_data if s.kind in base] == base_spans(TEXTS[r.doc_id])
 
 
+def test_very_many_matches_ties_and_repeated_rows(frame):
+    text = "é a@b.c, " * 100_000
+    got = find_personal_data(frame([(1, text, "e", 1), (1, text, "e", 1), (1, "a@b.c", None, None)], SCHEMA)).collect()
+    starts = sorted([s.start for s in r.personal_data if s.kind == "email"] for r in got)
+    assert starts == [[0], [2 + 9 * i for i in range(100_000)], [2 + 9 * i for i in range(100_000)]]
+
+
 def test_base_spans_of_invented_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001/documents.parquet"))
     for r in find_personal_data(docs).collect():

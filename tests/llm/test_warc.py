@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 from collections import defaultdict
 
@@ -55,6 +56,23 @@ def test_rows_that_share_an_id_keep_their_own_payloads(spark, frame):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("name, packed", [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_archives_written_by_others(spark, tmp_path, name, packed):
+    """Made-up records: names in any case, blocks that are no HTTP messages, compressed one by one."""
+    def record(kind, content_type, block):
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-TARGET-URI:http://e.example/\r\ncontent-TYPE: {content_type}\r\n"
+        return packed(f"{head}Content-length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode())
+
+    http = "application/http; msgtype=response"
+    records = [
+        ("warcinfo", "application/warc-fields", "software: x\r\n"), ("resource", "text/plain", "hello\r\n\r\nworld"),
+        ("response", http, f"HTTP/1.1 200 OK\r\nA: b\r\n\r\n{INNER}"),
+    ]
+    (tmp_path / name).write_bytes(b"".join(record(*r) for r in records))
+    got = {r.record_type: r.payload for r in read_archives(spark, str(tmp_path)).collect()}
+    assert got == {"warcinfo": "software: x\r\n", "resource": "hello\r\n\r\nworld", "response": INNER}
+
+
 def test_only_the_chain_from_the_start_counts():
     positions, successors = np.array([0, 4, 10, 12, 20]), np.array([10, 9, 20, 20, 30])
     assert reachable(positions, successors, 30).tolist() == [True, False, True, False, True]
