@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.cleaning import validate_fills
 from ..operators.enrich import enrich
 from ..operators.merge import merge_exports
+from ..operators.upkeep import build_account_days, merged_days, refresh_account_days
 from ..sources.exports import ingest
 from ..sources.fear_greed import load_index
 from ..sources.files import write_enriched
 from ..sources.tables import read_fear_greed, read_fill_exports, read_fills
-from ..sources.versioned import publish, read_current
+from ..sources.versioned import current_version, publish, read_current
 
 
 def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -65,3 +66,21 @@ def run_merge(spark: SparkSession, fills_table: str, data_dir: str) -> int:
     """
     rows, _ = ingest(read_fill_exports(spark, data_dir))
     return publish(merge_exports(read_current(spark, fills_table), rows), fills_table)
+
+
+def run_merge_with_days(spark: SparkSession, fills_table: str, days_table: str, data_dir: str) -> tuple[int, int]:
+    """Merge the export rows into the fills table and bring the account-day table up to date; returns both versions.
+
+    The first run builds all account-days; later ones only those that the merge
+    changes, so the index rows of days already stored must be as they were. The
+    account-days are published first: after a stop in between, the next run
+    still finds the replaced fills and changes the same days again.
+    """
+    fills, index = read_current(spark, fills_table), read_fear_greed(spark, data_dir)
+    rows, _ = ingest(read_fill_exports(spark, data_dir))
+    merged = merge_exports(fills, rows)
+    if current_version(spark, days_table) is None:
+        days = build_account_days(merged, index)
+    else:
+        days = refresh_account_days(read_current(spark, days_table), merged, index, merged_days(fills, rows))
+    return publish(days, days_table), publish(merged, fills_table)

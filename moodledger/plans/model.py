@@ -13,13 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clustering, features, preprocess
+from ..operators import clustering, features, preprocess, upkeep
 from ..operators.classifier import fit_classifier, predict_latest, score
 from ..operators.cleaning import filter_accounts
 from ..operators.enrich import kept_fills
+from ..operators.merge import merge_exports
 from ..operators.ordering import number_rows
 from ..operators.features import ACCOUNT_FEATURES, CATEGORY_FEATURES, NUMERIC_FEATURES, TARGET
-from ..sources.tables import read_fear_greed, read_fills
+from ..sources.exports import ingest
+from ..sources.tables import read_fear_greed, read_fill_exports, read_fills
 from ..session import checkpointed
 
 DEFAULT_SELECTION_SIZE = 5
@@ -47,6 +49,15 @@ def account_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel(spark, data_dir)
 
 
+def account_days_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-days once the export files are merged: the stored ones, with only what the merge changes built anew."""
+    fills, index = read_fills(spark, data_dir), read_fear_greed(spark, data_dir)
+    rows = checkpointed(ingest(read_fill_exports(spark, data_dir))[0])
+    stored = checkpointed(upkeep.build_account_days(fills, index))
+    days = upkeep.refresh_account_days(stored, merge_exports(fills, rows), index, upkeep.merged_days(fills, rows))
+    return days.select(*[c for c in days.columns if not c.startswith("__")])
+
+
 def approx_profitability_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket edges from approximate quantiles of next-day PnL, with the bucket counts."""
     rows = kept_fills(read_fills(spark, data_dir), read_fear_greed(spark, data_dir))
