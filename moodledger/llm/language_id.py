@@ -34,14 +34,20 @@ CHANCE_BYTES = 4
 
 NO_LANGUAGE = "und"
 
-# Numerals such as ½ and Ⅷ are word characters, but no letters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-NOT_LETTERS = re.compile(rf"[\W_{NUMERALS}]+")
+NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+# Numerals such as ½ and Ⅷ are word characters, but no letters. They are blanked
+# beforehand, since a pattern that lists them all tries each one on every character.
+NUMERALS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+BLANKS = dict.fromkeys(map(ord, NUMERALS), " ")
 
 
 def letters(text: str | None) -> bytes:
     """The words of a text in lower case, with one space around each; empty if it has no letter."""
-    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    text = (text or "").lower()
+    if not text.isascii() and not NUMERALS.isdisjoint(text):
+        text = text.translate(BLANKS)
+    words = NOT_LETTERS.sub(" ", text).strip()
     return f" {words} ".encode() if words else b""
 
 

@@ -1,8 +1,10 @@
 import os
+import re
+import timeit
 
 from pyspark.sql import functions as F
 
-from moodledger.llm.language_id import identify_languages, language_report, sample_dictionaries
+from moodledger.llm.language_id import identify_languages, language_report, letters, sample_dictionaries
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 
@@ -59,3 +61,12 @@ def test_dictionaries_learn_from_all_parts_of_a_text(frame):
     filler = "qq ww ee rr tt yy " * 300
     known = dict(sample_dictionaries(frame([(1, filler + "the last words of it", "en", "s")], SCHEMA)))
     assert b"the last words of it" in known["en"]
+
+
+def test_letters_are_found_in_about_the_time_of_a_plain_substitution():
+    one = "Drei Häuser, 12 Gärten_und ½ Straße Ⅷ: 四 ٣ x² "
+    assert letters(one) == " drei häuser gärten und straße 四 x ".encode()
+    text = one * 4000
+    for sample in (text, text.replace("½", "").replace("Ⅷ", "").replace("²", "")):
+        plain = min(timeit.repeat(lambda: re.sub(r"[\W\d_]+", " ", sample), number=1, repeat=5))
+        assert min(timeit.repeat(lambda: letters(sample), number=1, repeat=5)) < 6 * plain
