@@ -1,9 +1,11 @@
 """Near-duplicate documents: a self-join on the Jaccard similarity of word shingles.
 
 Documents with equal shingle sets are one candidate. The rest meet in tiles, by
-size band and an equal part of their shingles. Documents that tiles connect are
-compared in tiers of sizes and blocks: hashed bitmaps bound the overlap from above, and what
-remains possible is settled by intersecting the sorted shingles.
+size band and an equal part of their shingles. Texts that only share passages
+meet too, and chains of them can connect much of a corpus. Such large clusters
+are first cut apart by hashed bitmaps alone, which are much smaller than the
+shingles and bound the overlap from above. What still hangs together is compared
+in tiers of sizes and blocks, where intersecting the sorted shingles settles it.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodledger.llm.components import connected_components
@@ -33,6 +35,9 @@ BLOCK_SHINGLES = 4_000_000
 BITS_PER_SHINGLE = 4
 MAX_BITS = 8192
 
+# Documents in a block whose bitmaps are compared by one task.
+BLOCK_BITMAPS = 8192
+
 # At most this many tiles are broadcast (three numbers each, 24 MB in all).
 SMALL_TILES = 1_000_000
 
@@ -70,19 +75,36 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(rows, axis=1).view(np.uint64)
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """The bits of one set, as many as its own size asks for."""
+    return bitmaps([shingles]).tobytes()
+
+
+def to_equal_length(maps: list[bytes]) -> np.ndarray:
+    """One row per bitmap, folded to the shortest one's length.
+
+    Lengths are powers of two, so folding gives the bits that a shorter bitmap would have had.
+    """
+    length = min(map(len, maps))
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, length // 8), axis=0) for m in maps])
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """The exact test on two sorted sets."""
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """The sets that chains of links connect, each as links from its smallest id to the others."""
-    sizes = np.array([len(s) for s in sets])
-    maps = bitmaps(sets)
-    waiting = np.ones(len(sets), bool)
+def spanning_links(
+    ids: np.ndarray, sizes: np.ndarray, maps: np.ndarray, percent: int, sets: list[np.ndarray] | None = None
+) -> list[tuple[int, int]]:
+    """The sets that chains of links connect, each as links from its smallest id to the others.
+
+    Without ``sets``, all links count that the sizes and bitmaps leave possible.
+    """
+    waiting = np.ones(len(ids), bool)
     links = []
-    for start in range(len(sets)):
+    for start in range(len(ids)):
         if not waiting[start]:
             continue
         waiting[start] = False
@@ -97,7 +119,7 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
             near = np.abs(sizes[others] - sizes[one]) <= most
             others, most = others[near], most[near]
             differing = np.bitwise_count(maps[others] ^ maps[one]).sum(axis=1)
-            found = [int(other) for other in others[differing <= most] if linked(sets[one], sets[other], percent)]
+            found = [int(other) for other in others[differing <= most] if sets is None or linked(sets[one], sets[other], percent)]
             waiting[found] = False
             chain += found
         smallest = ids[chain].min()
@@ -105,53 +127,80 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
     return links
 
 
-def link_within_clusters(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def link_within_clusters(members: DataFrame, shingle_words: int, percent: int, exact: bool = True) -> DataFrame:
     """Links (``a``, ``b``) between documents that meet, from ``doc_id``, ``text`` and ``places``.
 
     A place has a ``cluster``, a ``tier`` of sizes, and one of its ``blocks``. Each
-    two blocks of a tier are compared by a task of their own.
+    two blocks of a tier are compared by a task of their own. Unless ``exact``,
+    only bitmaps are sent there, and links that they can't rule out come back too.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py(), shingle_words).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), batch.column(2)], ["doc_id", "shingles", "places"])
+            sets = [shingle_set(text.as_py(), shingle_words) for text in batch.column(1)]
+            found = [s.tobytes() if exact else bitmap(s) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(found, pa.binary()), batch.column(2)],
+                ["doc_id", "size", "content", "places"],
+            )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
-        return pd.DataFrame(spanning_links(rows.doc_id.to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
+        sets = [np.frombuffer(s, np.uint64) for s in rows.content] if exact else None
+        maps = bitmaps(sets) if exact else to_equal_length(list(rows.content))
+        links = spanning_links(rows.doc_id.to_numpy(), rows["size"].to_numpy(), maps, percent, sets)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    sets = members.select("doc_id", "text", "places").mapInArrow(hashed, f"doc_id long, shingles binary, places {PLACES}")
-    placed = sets.select("doc_id", "shingles", F.inline("places"))
+    sets = members.select("doc_id", "text", "places").mapInArrow(hashed, f"doc_id long, size long, content binary, places {PLACES}")
+    placed = sets.select("doc_id", "size", "content", F.inline("places"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     return (
         placed.select("*", other)
-        .select("cluster", "tier", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "shingles")
+        .select("cluster", "tier", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "doc_id", "size", "content")
         .groupBy("cluster", "tier", "x", "y").applyInPandas(compare, "a long, b long")
     )
 
 
-def meeting_places(members: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+def meeting_places(members: DataFrame, scratch: Scratch, name: str, percent: int, blocks: Column) -> DataFrame:
     """Where the documents of each cluster are compared: ``doc_id`` and ``places``.
 
     Similar sets differ little in size. The documents of a cluster that is too
     large for one task are dealt into tiers of sizes, each into its own and the
-    next one, so that similar ones share a tier. Large tiers are cut into blocks.
+    next one, so that similar ones share a tier. ``blocks`` tells from a tier's
+    documents into how many blocks it is cut.
     """
     hot = F.col("n") > HOT_SHARE * members.count()
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("n"))
-    members = join_groups(members, scratch.store(sizes, "sizes"), ["component"], hot)
+    members = join_groups(members, scratch.store(sizes, f"{name}-sizes"), ["component"], hot)
     # Slightly wider than the largest ratio, so that rounding can't put similar sizes two tiers apart.
     ratio = math.log(100 / min(percent, 99)) * 1.000001
     tier = F.floor(F.log("n_shingles") / ratio)
     tiers = F.when(F.col("total") > BLOCK_SHINGLES, F.array(tier, tier + 1)).otherwise(F.array(F.lit(0).cast("long")))
-    members = scratch.store(members.select("component", "node", "n_shingles", F.explode(tiers).alias("tier")), "tiers")
-    blocks = members.groupBy("component", "tier").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("n"))
-    placed = join_groups(members, scratch.store(blocks, "blocks"), ["component", "tier"], hot)
+    members = scratch.store(members.select("component", "node", "n_shingles", F.explode(tiers).alias("tier")), f"{name}-tiers")
+    blocks = members.groupBy("component", "tier").agg(F.ceil(blocks).alias("blocks"), F.count("*").alias("n"))
+    placed = join_groups(members, scratch.store(blocks, f"{name}-blocks"), ["component", "tier"], hot)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
     place = F.struct(F.col("component").alias("cluster"), "tier", block, "blocks")
     return placed.groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(place).alias("places"))
 
 
+def cut_large_clusters(members: DataFrame, docs: DataFrame, scratch: Scratch, shingle_words: int, percent: int) -> DataFrame:
+    """Replace each cluster too large for one task by the smaller ones that its documents' bitmaps leave connected."""
+    large = members.groupBy("component").agg(F.sum("n_shingles").alias("total")).where(F.col("total") > BLOCK_SHINGLES)
+    large = scratch.store(large.select("component"), "large")
+    if large.isEmpty():
+        return members
+    inside = scratch.store(members.join(F.broadcast(large), "component"), "inside")
+    placed = scratch.store(meeting_places(inside, scratch, "bitmap", percent, F.count("*") / BLOCK_BITMAPS), "bitmap-placed")
+    possible = link_within_clusters(with_texts(placed, docs), shingle_words, percent, exact=False)
+    parts = connected_components(possible, scratch, "parts").join(inside.select("node", "n_shingles"), "node")
+    rest = members.join(F.broadcast(large), "component", "left_anti")
+    return scratch.store(rest.unionByName(parts), "parts")
+
+
+def with_texts(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    few = placed.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
+    return docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(placed) if few else placed, "doc_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = LINK_PERCENT) -> DataFrame:
     """Group documents that chains of near-equal texts connect.
 
@@ -187,10 +236,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     members = scratch.store(
         clusters.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node"), "members"
     )
-    members = scratch.store(meeting_places(members, scratch, percent), "placed")
-    few = members.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(members) if few else members, "doc_id")
-    groups = connected_components(link_within_clusters(texts, shingle_words, percent), scratch, "groups")
+    members = cut_large_clusters(members, docs, scratch, shingle_words, percent)
+    placed = scratch.store(meeting_places(members, scratch, "set", percent, F.sum("n_shingles") / BLOCK_SHINGLES), "placed")
+    groups = connected_components(link_within_clusters(with_texts(placed, docs), shingle_words, percent), scratch, "groups")
 
     result = classes.select(*identity, "first", "copies").join(
         groups.withColumnRenamed("node", "first"), "first", "left"

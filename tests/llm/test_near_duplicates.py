@@ -58,6 +58,7 @@ def invented_rows():
 @pytest.mark.parametrize("block", [module.BLOCK_SHINGLES, 900])
 def test_groups_match_a_brute_force_join(frame, monkeypatch, block):
     monkeypatch.setattr(module, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(module, "BLOCK_BITMAPS", max(5, block // 500))
     rows = invented_rows()
     got = near_duplicates(frame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows)
@@ -98,3 +99,31 @@ def test_components_of_long_chains_and_stars(spark, frame):
     got = connected_components(frame(edges, "a long, b long"), Scratch(spark, "components-test"), "c").collect()
     want = smallest_reachable({n for e in edges[:-1] for n in e}, edges[:-1])
     assert {r.node: r.component for r in got} == want and len(got) == len(want)
+
+
+def test_texts_that_only_share_passages_are_not_compared_by_their_shingles(frame, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 900)
+    compared = []
+
+    def watch(members, *args, exact=True):
+        if exact:
+            compared.extend(r.doc_id for r in members.select("doc_id").collect())
+        return link_within_clusters(members, *args, exact=exact)
+
+    link_within_clusters = module.link_within_clusters
+    monkeypatch.setattr(module, "link_within_clusters", watch)
+    passage = [" ".join(f"p{i}w{j}" for j in range(200)) for i in range(21)]
+    rows = [(i, f"{passage[i]} {passage[i + 1]}", "r", 1) for i in range(20)]
+    rows.append((20, rows[7][1] + " end", "r", 1))
+    got = near_duplicates(frame(rows, SCHEMA), shingle_words=5, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {**{i: i for i in range(20)}, 20: 7}
+    assert sorted(compared) == [7, 20]
+
+
+def test_folded_bitmaps_equal_shorter_ones():
+    long, short = (np.random.default_rng(n).integers(0, 1 << 63, n, np.uint64) for n in (900, 100))
+    maps = module.to_equal_length([module.bitmap(long), module.bitmap(short)])
+    bits = maps.shape[1] * 64
+    for row, shingles in zip(maps, (long, short)):
+        odd = np.bincount((shingles % np.uint64(bits)).astype(int), minlength=bits) & 1
+        assert (np.unpackbits(row.view(np.uint8)) == odd).all()
