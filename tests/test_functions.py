@@ -86,6 +86,14 @@ def test_exact_quantiles(spark):
         assert g == pytest.approx(float(np.quantile(ys, p)), rel=1e-12, abs=1e-12)
 
 
+def test_split_points_are_no_finer_than_the_ranges_need(spark, monkeypatch):
+    asked, sketch = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda c, p, accuracy: asked.append(accuracy) or sketch(c, p, accuracy))
+    df = spark.range(5000).select(F.col("id").cast("double").alias("x"))
+    assert exact_quantiles(df, ["x"], [0.5], buckets=16) == {"x": [2499.5]}
+    assert asked == [160]
+
+
 def test_exact_quantiles_empty_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert exact_quantiles(df, ["x"], [0.5]) == {"x": [None]}
