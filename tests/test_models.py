@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +140,17 @@ def test_clusterings_scored_together_match_each_alone(spark):
     for r in both:
         alone = clustering.silhouette(points.withColumnRenamed(["two", "five"][r[0]], "cluster"), ["x"]).first()
         assert r["avg(s)"] == pytest.approx(alone["silhouette"], rel=1e-9)
+
+
+def test_each_point_is_copied_a_bounded_number_of_times():
+    copies = [clustering.block_count(points, 2048) for points in (1, 20_000, 200_000, 1_400_000)]
+    assert copies == [1, 10, 24, 24]
+
+
+def test_distances_between_close_points_far_from_the_origin_are_exact():
+    rng = np.random.default_rng(7)
+    a = rng.normal(size=(90, 3)) * 1e-6 + 5000
+    b = np.vstack([a[:40], rng.normal(size=(1500, 3)) * 1e-6 + 5000])
+    belongs = np.eye(2)[np.arange(len(b)) % 2]
+    expected = np.sqrt(((a[:, None] - b) ** 2).sum(axis=2)) @ belongs
+    np.testing.assert_allclose(clustering.distance_sums(a, b, belongs), expected, rtol=1e-12)
