@@ -154,3 +154,28 @@ def test_distances_between_close_points_far_from_the_origin_are_exact():
     belongs = np.eye(2)[np.arange(len(b)) % 2]
     expected = np.sqrt(((a[:, None] - b) ** 2).sum(axis=2)) @ belongs
     np.testing.assert_allclose(clustering.distance_sums(a, b, belongs), expected, rtol=1e-12)
+
+
+def test_nearest_sums_of_several_sets_of_centres():
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(1300, 3))
+    centers = [rng.normal(size=(k, 3)) for k in (3, 2, 3)]
+    centers[2][1] = centers[2][0]  # of equal centres the first one gets the points
+    got = clustering.nearest_sums(points, centers)
+    want = []
+    for c in centers:
+        squares = ((points[:, None] - c) ** 2).sum(axis=2)
+        nearest = squares.argmin(axis=1)
+        want += [[*points[nearest == j].sum(axis=0), (nearest == j).sum(), squares[nearest == j, j].sum()] for j in range(len(c))]
+    assert np.allclose(got, want)
+
+
+def test_starts_share_one_pass_per_step(spark, monkeypatch):
+    points = spark.range(0, 300, 1, 2).select(
+        F.col("id").cast("string").alias("account"), (F.col("id") % 3 * 10 + F.rand(1)).alias("x"), F.rand(2).alias("y")
+    ).localCheckpoint()
+    steps, step = [], clustering._step
+    monkeypatch.setattr(clustering, "_step", lambda p, centers: steps.append(len(centers)) or step(p, centers))
+    found = clustering.kmeans_starts(points, ["x", "y"], [2, 3], n_init=4)
+    assert steps[0] == 8 and steps == sorted(steps, reverse=True)
+    assert np.allclose(sorted(c[0] for c in found[3]), [0.5, 10.5, 20.5], atol=0.2)
