@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features
-from ..operators.classifier import fit_classifier, prepare, save_classifier, score
+from ..operators.classifier import fit_classifier, fit_classifiers, save_classifier, score
 from ..operators.evaluation import model_scorecard
 from ..scratch import Scratch
 from ..session import checkpointed
@@ -34,10 +34,9 @@ def tune_classifier(labelled: DataFrame, out_dir: str, trees: int = 350, seed: i
     train, test, _ = features.time_split(labelled)
     fit, validation, _ = features.time_split(train)
     fit, validation = checkpointed(fit), checkpointed(validation)
-    sizes, prepared = (fit.count(), validation.count()), prepare(fit)
-    scores = {}
-    for depth, leaf in product(DEPTHS, LEAF_SIZES):
-        model = fit_classifier(fit, trees=trees, depth=depth, min_leaf=leaf, seed=seed, prepared=prepared)
+    sizes, scores = (fit.count(), validation.count()), {}
+    shapes = list(product(DEPTHS, LEAF_SIZES))
+    for (depth, leaf), model in zip(shapes, fit_classifiers(fit, shapes, trees=trees, seed=seed)):
         card = model_scorecard(score(model, validation, PREDICTION_COLUMNS), *sizes).first()
         scores[depth, leaf] = (card.accuracy, card.balanced_accuracy)
     best = max(scores, key=lambda c: (scores[c][1], -c[0], c[1]))
