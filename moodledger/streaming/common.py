@@ -11,6 +11,26 @@ from ..sources.tables import EXPORT_LINE_COLUMNS, FILL_COLUMNS
 FILL_SCHEMA = ", ".join(f"{c} {t}" for c, t in FILL_COLUMNS)
 EXPORT_LINE_SCHEMA = ", ".join(f"{c} {t}" for c, t in EXPORT_LINE_COLUMNS)
 
+# Partitions of a stream's state for each core of the cluster.
+STATE_PARTITIONS_PER_CORE = 4
+
+
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` for a stream that keeps state, with no more shuffle partitions than the cores can use.
+
+    In every batch each task reports metrics for all partitions of the state, so
+    what reaches the driver grows with the square of their number. The given
+    session keeps its settings. A stream that goes on from a checkpoint keeps the
+    number it began with.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    own.conf.set("spark.sql.shuffle.partitions", min(wanted, STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+    return own
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into its own ``batch_id`` partition, replacing an earlier attempt.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import exact_sum
 from ..operators.enrich import kept_fills
-from .common import FILL_SCHEMA, latest_by_key, write_batch
+from .common import FILL_SCHEMA, latest_by_key, state_session, write_batch
 
 ENRICHED_STREAM_COLUMNS = [
     "account", "coin", "execution_price", "size_tokens", "size_usd", "side", "timestamp_ist", "direction",
@@ -86,12 +86,13 @@ def run_account_day_stream(
     each batch writes its own partition (replaced if the batch is replayed), so
     reading the newest row per key (``read_account_day_pnl``) never double counts.
     """
+    session = state_session(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, output_dir, batch_id)
 
     query = (
-        account_day_stream(read_fill_stream(spark, landing_dir, max_files), index)
+        account_day_stream(read_fill_stream(session, landing_dir, max_files), index)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(upsert)
